@@ -42,3 +42,35 @@ def java_trim(text: str) -> str:
 
 def table(folder: str, name: str):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 (x86) of ``data``."""
+    c1, c2, m32 = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed
+    n = len(data)
+    body = n - n % 4
+
+    def mix(k):
+        k = (k * c1) & m32
+        k = ((k << 15) | (k >> 17)) & m32
+        return (k * c2) & m32
+
+    for i in range(0, body, 4):
+        h ^= mix(int.from_bytes(data[i : i + 4], "little"))
+        h = ((h << 13) | (h >> 19)) & m32
+        h = (h * 5 + 0xE6546B64) & m32
+    tail = data[body:]
+    if tail:
+        h ^= mix(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & m32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & m32
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def bucket(term: str, n: int = 1000) -> int:
+    return murmur3_32(term.encode("utf-8")) % n
