@@ -11,6 +11,13 @@ from wordloom.plans.features import (
     JOURNAL_ARTICLES_SQL,
     TOKENIZE_ABSTRACTS_SQL,
 )
+from wordloom.plans.records import (
+    CLEAN_TRAINING_POSTS_SQL,
+    DEDUPE_SCORE_REQUESTS_SQL,
+    LABEL_SHARE_BY_SOURCE_SQL,
+    LATEST_PUBLICATIONS_SQL,
+    POSTS_PER_USER_SQL,
+)
 from wordloom.plans.words import (
     ABSTRACT_WORD_COUNT_SQL,
     LOWERCASE_POSTS_SQL,
@@ -26,4 +33,9 @@ ORACLE_SQL = {
     "journal_articles": JOURNAL_ARTICLES_SQL,
     "item_type_counts": ITEM_TYPE_COUNTS_SQL,
     "tokenize_abstracts": TOKENIZE_ABSTRACTS_SQL,
+    "latest_publications": LATEST_PUBLICATIONS_SQL,
+    "dedupe_score_requests": DEDUPE_SCORE_REQUESTS_SQL,
+    "posts_per_user": POSTS_PER_USER_SQL,
+    "label_share_by_source": LABEL_SHARE_BY_SOURCE_SQL,
+    "clean_training_posts": CLEAN_TRAINING_POSTS_SQL,
 }
