@@ -60,3 +60,23 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     if keys:
         return df.repartition(want, *keys)
     return df.repartition(want)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty if it is missing)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
