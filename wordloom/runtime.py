@@ -7,6 +7,7 @@ sub-folder, so nothing a job writes ever overwrites another run's files.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,90 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+# Versioned folders -----------------------------------------------------
+#
+# A "replace" never deletes: each write goes to a new folder
+# ``<root>/v<number>-<tag>``, a ``_COMMITTED`` marker is created once the
+# write has finished, and readers take the committed folder with the highest
+# number.  A crashed write leaves an unmarked folder that readers ignore.
+
+COMMIT_MARKER = "_COMMITTED"
+_VERSION = re.compile(r"v(\d+)-([0-9a-f]+)")
+
+
+def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[tuple[int, str]]:
+    fs, p = _fs_path(spark, root)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for st in fs.listStatus(p):
+        m = _VERSION.fullmatch(st.getPath().getName())
+        if not (st.isDirectory() and m):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+            continue
+        found.append((int(m.group(1)), st.getPath().toString()))
+    return sorted(found)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of every committed version folder under ``root``."""
+    return _versions(spark, root, committed_only=True)
+
+
+def new_version_path(spark: SparkSession, root: str, number: int | None = None) -> str:
+    """Path for a new version; by default numbered after every existing one."""
+    if number is None:
+        existing = _versions(spark, root, committed_only=False)
+        number = existing[-1][0] + 1 if existing else 1
+    return f"{root.rstrip('/')}/v{number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Create the commit marker of a finished version folder."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), True).close()
+
+
+def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Newest committed version path (optionally numbered below ``below``)."""
+    versions = [v for v in committed_versions(spark, root) if below is None or v[0] < below]
+    return versions[-1][1] if versions else None
+
+
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", number: int | None = None, **options) -> str:
+    """Write ``df`` as a new committed version of the table at ``root``."""
+    spark = df.sparkSession
+    path = new_version_path(spark, root, number)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    mark_committed(spark, path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", **options) -> DataFrame:
+    """The newest committed version of the table at ``root``."""
+    path = latest_committed(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.format(fmt).options(**options).load(path)
+
+
+def save_model_version(model, root: str) -> str:
+    """Save an MLlib model or pipeline as a new committed version of ``root``."""
+    spark = SparkSession.getActiveSession()
+    path = new_version_path(spark, root)
+    model.write().save(path)
+    mark_committed(spark, path)
+    return path
+
+
+def latest_model_version(root: str) -> str:
+    """Folder of the newest committed model version under ``root``."""
+    path = latest_committed(SparkSession.getActiveSession(), root)
+    if path is None:
+        raise FileNotFoundError(f"no saved model under {root}")
+    return path

@@ -16,7 +16,7 @@ from wordloom.functions.text import (
     split_lines,
     trim_control,
 )
-from wordloom.runtime import spread
+from wordloom.runtime import spread, write_version
 
 
 def with_text(files: DataFrame) -> DataFrame:
@@ -52,7 +52,11 @@ def lines(files: DataFrame) -> DataFrame:
     ).select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
 
 
-def write_documents(files: DataFrame, out_path: str) -> DataFrame:
-    """Write the documents table to ``out_path``, replacing an earlier one."""
-    documents(files).write.mode("overwrite").parquet(out_path)
-    return files.sparkSession.read.parquet(out_path)
+def write_documents(files: DataFrame, table_root: str) -> DataFrame:
+    """Write the documents table as the new version of ``table_root``.
+
+    Readers of the table see only the newest committed version, so a rerun
+    replaces the table rather than appending to it.
+    """
+    path = write_version(documents(files), table_root)
+    return files.sparkSession.read.parquet(path)

@@ -11,8 +11,8 @@ The state is only the k centres and their weights.  Each micro-batch:
    where ``a`` is the decay factor, ``s`` the batch sum and ``m`` its count.
 
 With ``a = 1`` this is an exact running mean of the assigned points; smaller
-``a`` lets centres follow drifting data.  The state is written per batch id,
-so a replayed batch recomputes the same version.
+``a`` lets centres follow drifting data.  The state is written as a version
+numbered by the batch id; a replayed batch finds it committed and is skipped.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import kmeans as KM
 from wordloom.operators.points import parse_point_lines
+from wordloom.runtime import write_version
 from wordloom.streaming import sinks
 from wordloom.streaming.jobs import _parquet_stream, _run
 
@@ -30,7 +31,7 @@ STATE_SCHEMA = "cluster int, centre array<double>, weight double"
 
 
 def _read_state(spark: SparkSession, root: str, batch_id: int) -> list[tuple[list[float], float]]:
-    prev = sinks.previous_version(spark, root, batch_id)
+    prev = sinks.previous_state(spark, root, batch_id)
     if prev is None:
         return []
     # k rows: the model itself.
@@ -84,15 +85,15 @@ def stream_kmeans_points(
     lines = _parquet_stream(spark, source, POINT_LINE_SCHEMA, files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if sinks.is_committed(spark, state_root, batch_id):
+            return
         points = parse_point_lines(batch, dims).where(F.col("reason").isNull()).select("features")
         state = _read_state(spark, state_root, batch_id)
         new_state = update_centres(points, state, k, decay)
         if not new_state:
             return
         rows = [(i, c, w) for i, (c, w) in enumerate(new_state)]
-        spark.createDataFrame(rows, STATE_SCHEMA).write.mode("overwrite").parquet(
-            f"{state_root.rstrip('/')}/v{batch_id:012d}"
-        )
+        write_version(spark.createDataFrame(rows, STATE_SCHEMA), state_root, number=batch_id)
 
     return _run(lines, sink, checkpoint, available_now, interval)
 

@@ -1,10 +1,10 @@
 """Idempotent sinks for ``foreachBatch``.
 
 Structured Streaming replays a micro-batch after a failure with the same
-batch id.  Every sink here writes to a location named by the batch id and
-computes its content only from the batch and from state written by earlier
-batches, so a replay rewrites identical files: the output is exactly once
-even though the sink itself is called at least once.
+batch id.  Every sink here writes a committed version folder numbered by the
+batch id (see ``runtime.write_version``) and skips a batch whose version is
+already committed, so the output is exactly once although the sink itself
+may be called more than once.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -12,54 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.records import list_versions
-from wordloom.runtime import path_exists
+from wordloom.runtime import committed_versions, latest_committed, write_version
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return any(n == batch_id for n, _ in committed_versions(spark, root))
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its own folder (replays overwrite)."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Store one micro-batch's rows as the version numbered ``batch_id``."""
+    if not _committed(df.sparkSession, root, batch_id):
+        write_version(df, root, number=batch_id)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows appended so far, without the batch column."""
-    if not path_exists(spark, root):
+    """All rows appended so far: one committed folder per batch id."""
+    per_batch: dict[int, str] = {}
+    for n, path in committed_versions(spark, root):
+        per_batch.setdefault(n, path)
+    if not per_batch:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch long").parquet(root).drop("batch")
-
-
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/v{batch_id:012d}"
-
-
-def previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Newest version written by a batch before ``batch_id``."""
-    earlier = [v for v in list_versions(spark, root) if int(v[1:]) < batch_id]
-    return f"{root.rstrip('/')}/{earlier[-1]}" if earlier else None
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = list_versions(spark, root)
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+    return spark.read.schema(schema).parquet(*per_batch.values())
 
 
 def add_into(counts: DataFrame, root: str, batch_id: int, keys: list[str], values: list[str]) -> None:
     """Add this batch's counts to the stored totals, as version ``batch_id``.
 
-    The new version is the previous version plus the batch, summed per key.
-    Re-running a batch recomputes the same version from the same inputs.
+    The new version is the newest earlier version plus the batch, summed per
+    key, so a replayed batch would recompute the same totals; it is skipped
+    once committed.
     """
     spark = counts.sparkSession
-    prev = previous_version(spark, root, batch_id)
+    if _committed(spark, root, batch_id):
+        return
+    prev = latest_committed(spark, root, below=batch_id)
     merged = counts if prev is None else spark.read.parquet(prev).unionByName(counts)
     totals = merged.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-    totals.write.mode("overwrite").parquet(_version_path(root, batch_id))
+    write_version(totals, root, number=batch_id)
+
+
+def previous_state(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Newest committed version written by a batch before ``batch_id``."""
+    return latest_committed(spark, root, below=batch_id)
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return _committed(spark, root, batch_id)
 
 
 def read_totals(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    path = latest_version(spark, root)
+    path = latest_committed(spark, root)
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
