@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from wordloom.functions.names import release_name_fields
 from wordloom.functions.text import (

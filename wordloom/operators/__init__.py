@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks and ML stages."""
