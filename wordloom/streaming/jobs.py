@@ -84,8 +84,11 @@ def stream_word_counts(
 ):
     """Keep case-sensitive word counts of the files arriving in ``folder``.
 
-    Files are taken oldest modification first; each micro-batch's word counts
-    are added to the stored totals as a new version of the counts table.
+    Files are taken oldest modification first.  The running count of every
+    word lives in Spark's state store (checkpointed with the query), and each
+    micro-batch appends only the words whose counts changed, with their new
+    totals; ``read_word_counts`` takes each word's latest total.  So a batch
+    writes in proportion to what arrived, not to the whole vocabulary.
     ``max_file_age`` is how far back in modification time a newly arriving
     file is still accepted (the source remembers files seen in that span).
     """
@@ -97,19 +100,29 @@ def stream_word_counts(
         .option("maxFileAge", max_file_age)
         .load(folder)
     )
-    words = files.select(
+    counts = files.select(
         F.explode(F.flatten(F.transform(split_lines(decode_utf8("content")), lambda ln: split_on_space(ln)))).alias("word")
-    )
+    ).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        sinks.add_into(counts, table_root, batch_id, ["word"], ["count"])
+        sinks.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_root, batch_id)
 
-    return _run(words, sink, checkpoint, available_now, interval)
+    writer = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_totals(spark, table_root, "word string, count long")
+    """word, count: each word's total from the latest batch that changed it."""
+    changes = sinks.read_batches(spark, table_root, "word string, count long, batch_id long")
+    return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 # --------------------------------------------------------------- scoring
