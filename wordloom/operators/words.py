@@ -22,15 +22,26 @@ from wordloom.functions.text import (
 from wordloom.runtime import spread
 
 
-def file_words(files: DataFrame, lower: bool = False) -> DataFrame:
+def lines_to_words(df: DataFrame, lines: Column, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
+    """One row per single-space word of an array-of-lines expression.
+
+    Lines become rows first and each line is split as a plain column, so both
+    steps are generators inside generated code (no per-line lambda).  With
+    ``outer`` a row with no lines or no words still yields one null word.
+    """
+    keep = keep or []
+    gen = F.explode_outer if outer else F.explode
+    return df.select(*keep, gen(lines).alias("_line")).select(
+        *keep, gen(split_on_space("_line")).alias("word")
+    )
+
+
+def file_words(files: DataFrame, lower: bool = False, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """All single-space words of every line of every file, one per row."""
     text = decode_utf8("content")
     if lower:
         text = lowercase(text)
-    per_file = spread(files, "path").select(
-        F.flatten(F.transform(split_lines(text), lambda ln: split_on_space(ln))).alias("words")
-    )
-    return per_file.select(F.explode("words").alias("word"))
+    return lines_to_words(spread(files, "path"), split_lines(text), keep, outer)
 
 
 def text_words(df: DataFrame, text_col: str, lower: bool = False) -> DataFrame:
@@ -38,11 +49,7 @@ def text_words(df: DataFrame, text_col: str, lower: bool = False) -> DataFrame:
     t = F.col(text_col)
     if lower:
         t = lowercase(t)
-    return (
-        df.where(F.col(text_col).isNotNull())
-        .select(F.flatten(F.transform(F.split(t, r"\r\n|\r|\n", -1), lambda ln: split_on_space(ln))).alias("words"))
-        .select(F.explode("words").alias("word"))
-    )
+    return lines_to_words(df.where(F.col(text_col).isNotNull()), F.split(t, r"\r\n|\r|\n", -1))
 
 
 def line_words(lines_df: DataFrame, value_col: str = "value", lower: bool = False) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import decode_utf8, split_lines, split_on_space
 from wordloom.operators.sketches import distinct_per_group, frequent_items
-from wordloom.operators.words import text_words
+from wordloom.operators.words import file_words, text_words
 from wordloom.runtime import spread
 from wordloom.sources.files import read_table
 from wordloom.sources.releases import documents
@@ -28,13 +27,8 @@ def heavy_hitter_words(
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """path, distinct_words (estimated) per file, plus a row with path null for all."""
-    files = spread(read_table(spark, tables_dir, "release_files"), "path")
-    words = files.select(
-        "path",
-        F.explode_outer(
-            F.flatten(F.transform(split_lines(decode_utf8("content")), lambda ln: split_on_space(ln)))
-        ).alias("word"),
-    )
+    files = read_table(spark, tables_dir, "release_files")
+    words = file_words(files, keep=["path"], outer=True)
     return distinct_per_group(words, "path", "word", rsd).select(
         "path", F.col("distinct_values").alias("distinct_words")
     )

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.names import release_name_fields
-from wordloom.functions.text import decode_utf8, lowercase, split_lines, split_on_space
+from wordloom.functions.text import lowercase, split_on_space
 from wordloom.operators import words as W
 from wordloom.operators.ranking import global_rank, top_k
-from wordloom.runtime import spread
 from wordloom.sources.files import read_file_folder, read_table, sample_files
 from wordloom.sources.releases import lines as file_lines_rows
 
@@ -77,13 +76,9 @@ def word_count_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the same row and only the (topic, word) aggregation shuffles.
     """
     files = read_table(spark, tables_dir, "release_files")
-    text = lowercase(decode_utf8("content"))
+    with_topic = files.withColumn("topic", release_name_fields("path")["topic"])
     return (
-        spread(files, "path")
-        .select(
-            release_name_fields("path")["topic"].alias("topic"),
-            F.explode(F.flatten(F.transform(split_lines(text), lambda ln: split_on_space(ln)))).alias("word"),
-        )
+        W.file_words(with_topic, lower=True, keep=["topic"])
         .where(F.col("word") != "")
         .groupBy("topic", "word")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import decode_utf8, split_lines, split_on_space
+from wordloom.functions.text import decode_utf8, split_lines
+from wordloom.operators.words import lines_to_words
 from wordloom.operators import classifier as CL
 from wordloom.streaming import sinks
 
@@ -100,9 +101,9 @@ def stream_word_counts(
         .option("maxFileAge", max_file_age)
         .load(folder)
     )
-    counts = files.select(
-        F.explode(F.flatten(F.transform(split_lines(decode_utf8("content")), lambda ln: split_on_space(ln)))).alias("word")
-    ).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = lines_to_words(files, split_lines(decode_utf8("content"))).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_root, batch_id)
