@@ -77,15 +77,22 @@ def term_statistics(df: DataFrame, tokens_col: str) -> DataFrame:
 
     Each row contributes one (term, 1, 0) per occurrence and one (term, 0, 1)
     per distinct term, so a single scan and one partially aggregated shuffle
-    on the term give both numbers.
+    on the term give both numbers.  The contributions are built with
+    ``arrays_zip`` and ``array_repeat``, which stay in generated code.
     """
     toks = F.col(tokens_col)
-    contrib = F.concat(
-        F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
-    )
+    distinct = F.array_distinct(toks)
+
+    def tagged(terms: Column, occ: int, doc: int) -> Column:
+        n = F.size(terms)
+        return F.arrays_zip(
+            terms.alias("term"),
+            F.array_repeat(F.lit(occ), n).alias("occ"),
+            F.array_repeat(F.lit(doc), n).alias("doc"),
+        )
+
     return (
-        df.select(F.inline(contrib))
+        df.select(F.inline(F.concat(tagged(toks, 1, 0), tagged(distinct, 0, 1))))
         .groupBy("term")
         .agg(F.sum("doc").cast("long").alias("doc_freq"), F.sum("occ").cast("long").alias("total_count"))
     )
