@@ -49,7 +49,8 @@ def text_words(df: DataFrame, text_col: str, lower: bool = False) -> DataFrame:
     t = F.col(text_col)
     if lower:
         t = lowercase(t)
-    return lines_to_words(df.where(F.col(text_col).isNotNull()), F.split(t, r"\r\n|\r|\n", -1))
+    rows = spread(df.where(F.col(text_col).isNotNull()))
+    return lines_to_words(rows, F.split(t, r"\r\n|\r|\n", -1))
 
 
 def line_words(lines_df: DataFrame, value_col: str = "value", lower: bool = False) -> DataFrame:

@@ -20,6 +20,7 @@ from wordloom.plans.records import (
 )
 from wordloom.plans.words import (
     ABSTRACT_WORD_COUNT_SQL,
+    DOCUMENT_WORD_COUNT_SQL,
     LOWERCASE_POSTS_SQL,
     REQUEST_LINE_WORDS_SQL,
 )
@@ -27,6 +28,7 @@ from wordloom.plans.words import (
 ORACLE_SQL = {
     "split_on_space": REQUEST_LINE_WORDS_SQL,
     "abstract_word_count": ABSTRACT_WORD_COUNT_SQL,
+    "document_word_count": DOCUMENT_WORD_COUNT_SQL,
     "lowercase_text": LOWERCASE_POSTS_SQL,
     "file_basename": FILE_BASENAME_SQL,
     "release_name_fields": RELEASE_NAME_FIELDS_SQL,

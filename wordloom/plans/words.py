@@ -91,6 +91,12 @@ def abstract_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.count_words(W.text_words(pubs, "Abstract"))
 
 
+def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sensitive word counts over every line of the ``documents`` corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return W.rarest_first(W.count_words(W.text_words(docs, "text")))
+
+
 def split_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line of each scoring request: request_id, line_no, words."""
     req = read_table(spark, tables_dir, "score_requests").where(F.col("text").isNotNull())
@@ -137,6 +143,19 @@ w AS (
 SELECT word, count(*) AS "count" FROM w GROUP BY word
 """
 
+# DuckDB statement of document_word_count.
+DOCUMENT_WORD_COUNT_SQL = r"""
+WITH l AS (
+  SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line
+  FROM documents WHERE text IS NOT NULL),
+w AS (
+  SELECT unnest(CASE WHEN line = '' THEN ['']
+                     WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM l)
+SELECT word, count(*) AS "count" FROM w GROUP BY word
+"""
+
 # DuckDB statement of lowercase_posts.
 LOWERCASE_POSTS_SQL = """
 SELECT post_id, lower(text) AS lowered FROM sentiment_posts
