@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.sketches import distinct_per_group, frequent_items
+from wordloom.functions.text import decode_utf8, split_lines, split_on_space
+from wordloom.operators.sketches import frequent_items
 from wordloom.operators.words import file_words, text_words
 from wordloom.runtime import spread
 from wordloom.sources.files import read_table
@@ -26,12 +27,21 @@ def heavy_hitter_words(
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """path, distinct_words (estimated) per file, plus a row with path null for all."""
-    files = read_table(spark, tables_dir, "release_files")
-    words = file_words(files, keep=["path"], outer=True)
-    return distinct_per_group(words, "path", "word", rsd).select(
-        "path", F.col("distinct_values").alias("distinct_words")
+    """path, distinct_words per file, plus a row with path null for the folder.
+
+    A file is one row, so its distinct words are counted exactly inside the
+    row (no shuffle, no per-file sketch).  The folder-wide figure is a
+    HyperLogLog++ estimate (relative standard deviation ``rsd``), whose
+    buffers have a fixed size per task whatever the number of words.
+    """
+    files = spread(read_table(spark, tables_dir, "release_files"), "path")
+    words = F.flatten(F.transform(split_lines(decode_utf8("content")), lambda ln: split_on_space(ln)))
+    per_file = files.select("path", F.size(F.array_distinct(words)).cast("long").alias("distinct_words"))
+    total = file_words(files).agg(
+        F.lit(None).cast("string").alias("path"),
+        F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"),
     )
+    return per_file.unionByName(total)
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
