@@ -8,21 +8,30 @@ sub-folder, so nothing a job writes ever overwrites another run's files.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
+    """The shared checkpoint folder configured for this session.
+
+    A local-mode session without one gets a new temporary folder (all its
+    executors share the machine); on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="wordloom-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "models, checkpoints and staged tables"
+            "spark.checkpoint.dir is not set; configure a folder shared by all "
+            "executors for models, checkpoints and staged tables"
         )
     return root.rstrip("/")
 
