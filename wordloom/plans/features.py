@@ -69,9 +69,16 @@ class TermFeatures:
         )
 
 
-def fit_term_features(docs: DataFrame, tokens_col: str, vocab_size: int, min_df: float) -> TermFeatures:
-    """Fit the ranked vocabulary and IDF weights over ``docs[tokens_col]``."""
-    n_docs = docs.count()
+def fit_term_features(
+    docs: DataFrame, tokens_col: str, vocab_size: int, min_df: float, n_docs: int | None = None
+) -> TermFeatures:
+    """Fit the ranked vocabulary and IDF weights over ``docs[tokens_col]``.
+
+    ``n_docs`` (all documents, with or without tokens) is counted from
+    ``docs`` unless the caller knows it more cheaply.
+    """
+    if n_docs is None:
+        n_docs = docs.count()
     stats = term_statistics(docs, tokens_col)
     table = ranked_vocabulary(stats, vocab_size, min_df, n_docs)
     table = table.withColumn(
@@ -106,7 +113,9 @@ def release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_term_features(spark: SparkSession, tables_dir: str, vocab_size: int = 10_000, min_df: float = 2) -> tuple[DataFrame, TermFeatures]:
     docs = release_documents(spark, tables_dir).select("path", "filtered")
-    return docs, fit_term_features(docs, "filtered", vocab_size, min_df)
+    # One document per stored file: a row count read from Parquet metadata.
+    n_docs = read_table(spark, tables_dir, "release_files").count()
+    return docs, fit_term_features(docs, "filtered", vocab_size, min_df, n_docs)
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
