@@ -134,7 +134,7 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadab
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
         table = self.vocabulary_table(dataset)
         # Bounded by vocabSize: the vocabulary is the model itself.
-        terms = [r.term for r in table.orderBy("term_index").collect()]
+        terms = [r.term for r in sorted(table.collect(), key=lambda r: r.term_index)]
         if not terms:
             raise ValueError(
                 "no term reaches the minimum document frequency; "

@@ -80,21 +80,15 @@ def fit_term_features(
     if n_docs is None:
         n_docs = docs.count()
     stats = term_statistics(docs, tokens_col)
-    table = ranked_vocabulary(stats, vocab_size, min_df, n_docs)
-    table = table.withColumn(
+    vocabulary = ranked_vocabulary(stats, vocab_size, min_df, n_docs).withColumn(
         "idf", F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))
     )
     # The vocabulary is bounded by vocab_size; it is the fitted model.
-    rows = table.orderBy("term_index").collect()
+    rows = sorted(vocabulary.select("term_index", "term").collect(), key=lambda r: r.term_index)
     if not rows:
         raise ValueError(
             "no term reaches the minimum document frequency; lower minDF or supply more documents"
         )
-    spark = docs.sparkSession
-    vocabulary = spark.createDataFrame(
-        [(r.term_index, r.term, r.doc_freq, r.total_count, r.idf) for r in rows],
-        "term_index int, term string, doc_freq long, total_count long, idf double",
-    )
     model = CountVectorizerModel.from_vocabulary(
         [r.term for r in rows], inputCol=tokens_col, outputCol="counts"
     )
