@@ -26,7 +26,7 @@ from wordloom.operators.features import (
     term_statistics,
     vector_rows,
 )
-from wordloom.runtime import spread
+from wordloom.runtime import ensure_checkpoint_dir, spread
 from wordloom.sources.files import read_table
 from wordloom.sources.releases import documents
 
@@ -80,8 +80,13 @@ def fit_term_features(
     if n_docs is None:
         n_docs = docs.count()
     stats = term_statistics(docs, tokens_col)
-    vocabulary = ranked_vocabulary(stats, vocab_size, min_df, n_docs).withColumn(
-        "idf", F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # At most vocab_size rows; checkpointed so later joins reuse it instead of
+    # recounting the documents.
+    vocabulary = (
+        ranked_vocabulary(stats, vocab_size, min_df, n_docs)
+        .withColumn("idf", F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0)))
+        .checkpoint(eager=True)
     )
     # The vocabulary is bounded by vocab_size; it is the fitted model.
     rows = sorted(vocabulary.select("term_index", "term").collect(), key=lambda r: r.term_index)
