@@ -143,3 +143,51 @@ def test_top_k_large_k_uses_distributed_rank(spark):
     got = [(r["rank"], r.word) for r in top_k(df, k, order).orderBy("rank").collect()]
     want = sorted(((r["count"], r.word) for r in df.collect()), key=lambda t: (-t[0], t[1]))[:k]
     assert got == [(i + 1, w) for i, (_, w) in enumerate(want)]
+
+
+MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+NAME = __import__("re").compile(
+    rf"(\d{{2}})({MONTHS})(\d{{4}})(\d{{2}})([A-Z][A-Za-z]*)(\d+)([A-Z][A-Za-z]*)\.txt"
+)
+
+
+def _topic(path):
+    import datetime as dt
+
+    m = NAME.fullmatch(path.rsplit("/", 1)[-1])
+    if not m:
+        return None
+    try:
+        dt.datetime.strptime(m.group(1) + m.group(2) + m.group(3), "%d%b%Y")
+    except ValueError:
+        return None
+    return m.group(7)
+
+
+def test_word_count_by_topic_exact(spark, tables):
+    want = Counter()
+    for r in table(tables, "release_files"):
+        t = _topic(r["path"])
+        for line in file_lines(r["content"]):
+            for w in space_words(line.lower()):
+                if w != "":
+                    want[(t, w)] += 1
+    got = {(r.topic, r.word): r["count"] for r in W.word_count_by_topic(spark, tables).collect()}
+    assert got == dict(want)
+
+
+def test_ingest_release_files(spark, tables):
+    got = {r.path: r for r in D.ingest_release_files(spark, tables).collect()}
+    rows = table(tables, "release_files")
+    assert len(got) == len(rows)
+    for r in rows:
+        g = got[r["path"]]
+        content = r["content"]
+        try:
+            content.decode("utf-8")
+            bad = False
+        except UnicodeDecodeError:
+            bad = True
+        assert g.filename == r["path"].rsplit("/", 1)[-1]
+        assert g.filetext == java_trim(content.decode("utf-8", "replace"))
+        assert g.n_bytes == len(content) and g.had_invalid_utf8 == bad
