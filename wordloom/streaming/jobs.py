@@ -45,8 +45,12 @@ def utc_hour_start(ts: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str):
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str, output_mode: str = "append"):
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
@@ -108,16 +112,7 @@ def stream_word_counts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_root, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _run(counts, sink, checkpoint, available_now, interval, output_mode="update")
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
