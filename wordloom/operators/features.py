@@ -67,8 +67,14 @@ class StopWordFilter(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadab
         )
 
 
-def remove_stop_words(tokens: Column, stop: list[str]) -> Column:
-    """Tokens whose lower-cased form is not in ``stop`` (a lower-case list)."""
+def remove_stop_words(tokens: Column, stop: list[str], already_lower: bool = False) -> Column:
+    """Tokens whose lower-cased form is not in ``stop`` (a lower-case list).
+
+    ``already_lower`` skips lower-casing each token when the tokens come from
+    ``tokenize``, which has lower-cased the whole text already.
+    """
+    if already_lower:
+        return F.filter(tokens, lambda t: ~t.isin(*stop))
     return F.filter(tokens, lambda t: ~F.lower(t).isin(*stop))
 
 

@@ -107,7 +107,7 @@ def release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release documents with their stop-word-filtered tokens in ``filtered``."""
     files = spread(read_table(spark, tables_dir, "release_files"), "path")
     stop = english_stop_words()
-    return documents(files).withColumn("filtered", remove_stop_words(tokenize("filetext"), stop))
+    return documents(files).withColumn("filtered", remove_stop_words(tokenize("filetext"), stop, already_lower=True))
 
 
 def release_term_features(spark: SparkSession, tables_dir: str, vocab_size: int = 10_000, min_df: float = 2) -> tuple[DataFrame, TermFeatures]:
@@ -149,7 +149,7 @@ def preview_documents(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     stop = english_stop_words()
     return (
         documents(head)
-        .select("path", "filename", remove_stop_words(tokenize("filetext"), stop).alias("filtered"))
+        .select("path", "filename", remove_stop_words(tokenize("filetext"), stop, already_lower=True).alias("filtered"))
         .orderBy("path")
     )
 
@@ -204,7 +204,7 @@ def journal_documents(pubs: DataFrame) -> DataFrame:
     return (
         select_journal_articles(pubs)
         .where(F.col("Abstract").isNotNull())
-        .withColumn("filtered", remove_stop_words(tokenize("Abstract"), stop))
+        .withColumn("filtered", remove_stop_words(tokenize("Abstract"), stop, already_lower=True))
     )
 
 
