@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import decode_utf8, split_lines, split_on_space
 from wordloom.operators.sketches import frequent_items
 from wordloom.operators.words import file_words, text_words
-from wordloom.runtime import spread
+from wordloom.runtime import ensure_checkpoint_dir, spread
 from wordloom.sources.files import read_table
 from wordloom.sources.releases import documents
 
@@ -48,13 +48,18 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """path, group_path, group_size for files sharing their trimmed text.
 
     Files are grouped by a SHA-256 digest and length of the text, so only
-    fixed-size keys shuffle.  The per-group aggregate is partial (one very
-    large group of copies is reduced inside each task), and the join back to
-    the files has one row per group on its small side.
+    fixed-size keys shuffle.  The keyed table (path, digest, length) is
+    checkpointed, so the file contents are read and hashed once although
+    both sides of the join use it.  The per-group aggregate is partial (one
+    very large group of copies is reduced inside each task), and the join
+    back to the files has one row per group on its small side.
     """
     docs = documents(spread(read_table(spark, tables_dir, "release_files"), "path"))
-    keyed = docs.where(F.col("filetext") != "").select(
-        "path", F.sha2("filetext", 256).alias("_h"), F.length("filetext").alias("_n")
+    ensure_checkpoint_dir(spark)
+    keyed = (
+        docs.where(F.col("filetext") != "")
+        .select("path", F.sha2("filetext", 256).alias("_h"), F.length("filetext").alias("_n"))
+        .checkpoint(eager=True)
     )
     groups = (
         keyed.groupBy("_h", "_n")
