@@ -1,8 +1,9 @@
 """Text feature stages: tokens, stop words, vocabulary, counts, TF-IDF, hashing.
 
-The tokenizer and stop-word filter are ML ``Transformer`` s built from Spark
-SQL expressions, so they run as generated JVM code, lower-case independently
-of the machine's locale, and save and load inside a ``Pipeline``.
+The tokenizer and stop-word filter are ``SQLTransformer`` stages holding the
+same rules as the column expressions in ``functions.text``: they run as
+generated JVM code, lower-case independently of the machine's locale, and a
+saved pipeline made of them loads on any JVM.
 
 ``RankedVocabulary`` replaces ``CountVectorizer.fit``, whose choice among
 equally frequent terms depends on partitioning: terms are filtered by
@@ -12,16 +13,18 @@ It returns a stock ``CountVectorizerModel``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
+from pyspark.ml import Estimator
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import tokenize
+from wordloom.functions.text import WHITESPACE_CLASS
 from wordloom.functions.vectors import sparse_entries
 from wordloom.operators.ranking import top_k
 
@@ -31,40 +34,70 @@ def english_stop_words() -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-class TextTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Lower-cases text and splits it at each single whitespace character.
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def tokenize_sql(column: str) -> str:
+    """Spark SQL text of ``functions.text.tokenize`` applied to ``column``."""
+    c = _ident(column)
+    kept = f"regexp_replace(lower({c}), r'(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}+\\z', '')"
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL "
+        f"WHEN lower({c}) = '' THEN array('') "
+        f"WHEN {kept} = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({kept}, r'{WHITESPACE_CLASS}', -1) END"
+    )
+
+
+def _stage(kind: str, input_col: str, output_col: str, expr: str) -> SQLTransformer:
+    # The comment names the stage so saved pipelines describe themselves.
+    return SQLTransformer(
+        statement=f"SELECT *, /* {kind} {input_col} -> {output_col} */ {expr} AS {_ident(output_col)} FROM __THIS__"
+    )
+
+
+def text_tokenizer(inputCol: str = "text", outputCol: str = "words") -> SQLTransformer:
+    """Pipeline stage: lower-case, then split at each whitespace character.
 
     Leading and inner empty tokens are kept, trailing ones dropped; an empty
-    text gives ``[""]`` and a text of only whitespace gives ``[]``.
+    text gives ``[""]`` and a text of only whitespace gives ``[]``.  It is a
+    ``SQLTransformer``, so it runs as generated JVM code, lower-cases
+    independently of the machine's locale, and a saved pipeline loads on any
+    JVM without this package.  ``outputCol`` must be a new column.
     """
+    return _stage("tokenizer", inputCol, outputCol, tokenize_sql(inputCol))
 
-    @keyword_only
-    def __init__(self, inputCol: str = "text", outputCol: str = "words"):
-        super().__init__()
-        self._set(**self._input_kwargs)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), tokenize(self.getInputCol()))
+def stop_word_filter(
+    inputCol: str = "words",
+    outputCol: str = "filtered",
+    stop_words: list[str] | None = None,
+    already_lower: bool = False,
+) -> SQLTransformer:
+    """Pipeline stage: drop stop words ignoring case, keeping order and repeats.
+
+    ``already_lower`` skips lower-casing each token when the tokens come from
+    ``text_tokenizer``.  ``outputCol`` must be a new column.
+    """
+    stop = stop_words if stop_words is not None else english_stop_words()
+    items = ", ".join(_literal(w.lower()) for w in stop)
+    probe = "t" if already_lower else "lower(t)"
+    expr = f"filter({_ident(inputCol)}, t -> NOT {probe} IN ({items}))"
+    return _stage("stop_words", inputCol, outputCol, expr)
 
 
-class StopWordFilter(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Removes tokens that are stop words, ignoring case; keeps order and repeats."""
+STAGE_COMMENT = re.compile(r"/\* (\w+) (.+?) -> (.+?) \*/")
 
-    stopWords = Param(Params._dummy(), "stopWords", "words to remove", TypeConverters.toListString)
 
-    @keyword_only
-    def __init__(self, inputCol: str = "words", outputCol: str = "filtered", stopWords: list[str] | None = None):
-        super().__init__()
-        kwargs = dict(self._input_kwargs)
-        if kwargs.get("stopWords") is None:
-            kwargs["stopWords"] = english_stop_words()
-        self._set(**kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        stop = [w.lower() for w in self.getOrDefault(self.stopWords)]
-        return dataset.withColumn(
-            self.getOutputCol(), remove_stop_words(F.col(self.getInputCol()), stop)
-        )
+def describe_sql_stage(stage: SQLTransformer) -> tuple[str, str, str] | None:
+    """(kind, input column, output column) of a stage built here, else None."""
+    m = STAGE_COMMENT.search(stage.getStatement())
+    return (m.group(1), m.group(2), m.group(3)) if m else None
 
 
 def remove_stop_words(tokens: Column, stop: list[str], already_lower: bool = False) -> Column:

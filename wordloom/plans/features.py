@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import tokenize
 from wordloom.operators.features import (
     RankedVocabulary,
-    StopWordFilter,
-    TextTokenizer,
     english_stop_words,
     hashing_tf,
     ranked_vocabulary,
@@ -165,16 +163,15 @@ def abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ItemKey, DateModified, tokens of every abstract."""
     pubs = abstracts(spark, tables_dir)
-    return TextTokenizer(inputCol="Abstract", outputCol="tokens").transform(pubs).select(
-        "ItemKey", "DateModified", "tokens"
-    )
+    return pubs.select("ItemKey", "DateModified", tokenize("Abstract").alias("tokens"))
 
 
 def remove_abstract_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ItemKey, DateModified, filtered: abstract tokens without stop words."""
     toks = tokenize_abstracts(spark, tables_dir)
-    return StopWordFilter(inputCol="tokens", outputCol="filtered").transform(toks).select(
-        "ItemKey", "DateModified", "filtered"
+    stop = english_stop_words()
+    return toks.select(
+        "ItemKey", "DateModified", remove_stop_words(F.col("tokens"), stop, already_lower=True).alias("filtered")
     )
 
 
@@ -239,7 +236,7 @@ def item_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_hashed_counts(spark: SparkSession, tables_dir: str, buckets: int = 1000) -> DataFrame:
     """post_id, bucket, count of hashed tokens for every post with text."""
     posts = read_table(spark, tables_dir, "sentiment_posts").where(F.col("text").isNotNull())
-    toks = TextTokenizer(inputCol="text", outputCol="words").transform(posts.select("post_id", "text"))
+    toks = posts.select("post_id", tokenize("text").alias("words"))
     vec = hashing_tf("words", "features", buckets).transform(toks)
     return vector_rows(vec, ["post_id"], "features", "bucket", "count")
 
