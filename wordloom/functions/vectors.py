@@ -18,10 +18,7 @@ def sparse_entries(vec: Column | str, index_name: str = "index", value_name: str
     idx = F.when(v["type"] == 0, v["indices"]).otherwise(
         F.when(F.size(v["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>"))
     )
-    return F.transform(
-        F.arrays_zip(idx.alias("i"), v["values"].alias("v")),
-        lambda e: F.struct(e["i"].alias(index_name), e["v"].alias(value_name)),
-    )
+    return F.arrays_zip(idx.alias(index_name), v["values"].alias(value_name))
 
 
 def vector_element(vec: Column | str, i: int) -> Column:
