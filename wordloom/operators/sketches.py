@@ -1,4 +1,4 @@
-"""Bounded-memory summaries: frequent items and distinct counts.
+"""Bounded-memory summary of frequent items.
 
 Frequent items use Misra-Gries summaries (Misra and Gries, 1982), which are
 mergeable (Agarwal et al., 2012): each task keeps at most ``k`` counters over
@@ -59,14 +59,3 @@ def frequent_items(items: DataFrame, item_col: str, min_share: float, max_error:
         F.col("item").isNotNull() & (F.col("estimated_count") >= F.lit(threshold)) & (F.lit(n) > 0)
     )
     return result.select(F.col("item").alias(item_col), F.col("estimated_count").cast("long"))
-
-
-def distinct_per_group(values: DataFrame, group_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per group plus a null-keyed total row.
-
-    ``rollup`` computes the per-group and overall sketches in one pass; null
-    values (groups with nothing to count) give an exact 0.
-    """
-    return values.rollup(group_col).agg(
-        F.approx_count_distinct(value_col, rsd).cast("long").alias("distinct_values")
-    )
