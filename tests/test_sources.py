@@ -72,3 +72,22 @@ def test_sentiment_from_csv(spark, small_dir, tmp_path):
     posts.write.option("header", True).option("escape", '"').csv(csv)
     rows = K.classify_sentiment_csv(spark, csv, str(tmp_path / "model"), multiLine=True, escape='"').collect()
     assert {r.id: r.prediction for r in rows} == {4: 1.0, 5: 1.0, 6: 0.0, 7: 0.0}
+
+
+def test_cluster_folder_saves_a_reloadable_clusterer(spark, tmp_path):
+    from wordloom.operators.clusterer import assign_documents, load_clusterer
+    from wordloom.sources.releases import documents
+
+    # Made-up two-topic folder for the test.
+    folder = str(tmp_path / "docs")
+    for i in range(6):
+        _write(folder, f"fruit{i}.txt", ("apple pear plum orchard harvest " * 4 + f"n{i}\n").encode())
+        _write(folder, f"road{i}.txt", ("engine wheel brake motor traffic " * 4 + f"n{i}\n").encode())
+    model_root = str(tmp_path / "model")
+    out = {r.filename: r.cluster for r in C.cluster_folder(spark, folder, k=2, model_path=model_root).collect()}
+    assert len(out) == 12
+    assert len({out[f"fruit{i}.txt"] for i in range(6)}) == 1
+    assert out["fruit0.txt"] != out["road0.txt"]
+    docs = documents(read_file_folder(spark, folder))
+    again = {r.path: r.cluster for r in assign_documents(load_clusterer(model_root), docs, ["path"]).collect()}
+    assert sorted(again.values()) == sorted(out.values())
