@@ -93,3 +93,12 @@ def test_release_name_fields(spark):
     assert rows[1].release_date is None and rows[1].topic is None
     assert rows[2].topic is None
     assert rows[3].hour == 23 and str(rows[3].release_date) == "2025-01-01"
+
+
+def test_lowercase_follows_unicode_default_mapping(spark):
+    from wordloom.functions.text import lowercase
+
+    cases = ["İstanbul", "ΟΔΟΣ", "ΣΑΣ ΟΔΟΣ.", "ÀÉÎ", "Straße", "ǅ", "🙂 ABC", "Ⅻ", None]
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    got = [r.l for r in df.select(lowercase("s").alias("l")).collect()]
+    assert got == [c.lower() if c is not None else None for c in cases]
