@@ -91,3 +91,18 @@ def test_cluster_folder_saves_a_reloadable_clusterer(spark, tmp_path):
     docs = documents(read_file_folder(spark, folder))
     again = {r.path: r.cluster for r in assign_documents(load_clusterer(model_root), docs, ["path"]).collect()}
     assert sorted(again.values()) == sorted(out.values())
+
+
+def test_read_lines_matches_line_rules(spark, tmp_path):
+    from collections import Counter
+
+    from wordloom.sources.files import read_lines
+
+    # Made-up file contents for the test: CRLF, CR, blank lines, invalid bytes.
+    files = {"a.txt": b"one\r\ntwo\rthree\n\nfour ", "b.txt": b"x\xffy\n", "c.txt": b"\n"}
+    folder = str(tmp_path / "lines")
+    for name, data in files.items():
+        _write(folder, name, data)
+    want = Counter(line for data in files.values() for line in file_lines(data))
+    got = Counter(r.value for r in read_lines(spark, folder).collect())
+    assert got == want
