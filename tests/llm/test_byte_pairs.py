@@ -32,10 +32,12 @@ def made_up_texts():
 def test_ids_and_text_equal_the_library(spark, library, monkeypatch):
     monkeypatch.setattr(byte_pairs, "CHUNK_WORDS", 16)
     texts = made_up_texts()
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS digest", "'z' AS ids").repartition(4)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS digest", "'z' AS ids")
+    df = df.union(df.where("doc_id % 3 = 1")).repartition(4)
     path = byte_pairs.tokenizer_path()
-    got = {r.doc_id: r for r in byte_pairs.decode(byte_pairs.encode(df, path), path).collect()}
-    assert len(got) == len(texts)
+    found = byte_pairs.decode(byte_pairs.encode(df, path), path).collect()
+    got = {r.doc_id: r for r in found}
+    assert len(found) == len(got) == len(texts)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(got[i].ids, "<u4").tolist() == ids

@@ -123,7 +123,7 @@ def _encode_alone(content, repeated):
         for batch in batches:
             docs, ids = [], []
             for doc, text in _texts(batch):
-                if not known(_keys(chunks(text))).any():
+                if text and not known(_keys(chunks(text))).any():
                     docs.append(doc)
                     ids.append(coder.encode(text.decode()).tobytes())
             yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(ids, pa.binary())], schema=_IDS)
@@ -198,9 +198,9 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers).
 
     ``tokenizer`` is the path of a byte-level BPE file.  ``docs`` has an integer
-    ``doc_id``, unique and not null, and ``text``; null texts count as empty and
-    have no ids.  Rows that repeat a ``doc_id`` with the same text give one row
-    or several.  Other columns are ignored.
+    ``doc_id``, not null, and ``text``; null texts count as empty and have no ids.
+    Rows that repeat a ``doc_id`` must have the same text and give one row
+    together.  Other columns are ignored.
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer))
@@ -213,7 +213,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     once = shared.groupBy("digest").agg(F.first("chunk").alias("chunk")).mapInArrow(_encode_chunks(content), "digest binary, ids binary")
     places = shared.select("digest", F.explode("places").alias("place")).select("digest", "place.*").distinct()
     parts = places.join(once, "digest").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
-    return alone.union(parts.mapInArrow(_assemble(content), "doc_id long, ids binary"))
+    empty = texts.where("text IS NULL OR text = ''").select("doc_id", F.lit(b"").alias("ids")).distinct()
+    return alone.union(parts.mapInArrow(_assemble(content), "doc_id long, ids binary")).union(empty)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -52,7 +52,7 @@ class Words:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.data, self.offsets = data, offsets
+        self.data, self.offsets, self._totals = data, offsets, {}
         inside = np.zeros(len(data) + 1, bool)
         np.logical_not(_IS_SPACE[data], out=inside[:-1])
         first = inside[:-1].copy()
@@ -76,13 +76,20 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self, fold_case: bool = False) -> np.ndarray:
-        """64-bit hash of each word; ``fold_case`` lower-cases A-Z first."""
-        table = _BYTE_FOLDED if fold_case else _BYTE
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * _power_table(_BASE, len(self.data) + 1)[: len(self.data)], out=total[1:])
+    def hashes(self, fold_case: bool = False, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """64-bit hash of each word; ``fold_case`` lower-cases A-Z first.
+
+        ``start`` and ``end`` may name other byte spans to hash, such as word ends.
+        """
+        start, end = self.start if start is None else start, self.end if end is None else end
+        if fold_case not in self._totals:
+            table = _BYTE_FOLDED if fold_case else _BYTE
+            total = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(table[self.data] * _power_table(_BASE, len(self.data) + 1)[: len(self.data)], out=total[1:])
+            self._totals[fold_case] = total
+        total = self._totals[fold_case]
         shift = _power_table(_BASE_INVERSE, len(self.data) + 1)
-        return mix((total[self.end] - total[self.start]) * shift[self.start])
+        return mix((total[end] - total[start]) * shift[start])
 
     def strings(self, fold_case: bool = False) -> list[str]:
         """The words as Python strings."""
