@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.graph import stored
 from wordloom.llm.key_filter import repeated_keys
+from wordloom.llm.packed import pack, unpack
 from wordloom.llm.textwords import mix
 from wordloom.sources import read_table
 
@@ -155,7 +156,7 @@ def _encode_chunks(content):
     def run(batches):
         coder = _tokenizer(content.value)
         for batch in batches:
-            ids = [coder.encode(c).tobytes() for c in batch.column("chunk").to_pylist()]
+            ids = [pack(coder.encode(c)) for c in batch.column("chunk").to_pylist()]
             yield pa.record_batch([batch.column("digest"), pa.array(ids, pa.binary())], names=["digest", "ids"])
 
     return run
@@ -180,7 +181,7 @@ def _assemble(content):
     def run(batches):
         coder = _tokenizer(content.value)
         for batch in batches:
-            ids = [join_chunks(coder, [np.frombuffer(p["ids"], "<u4") for p in doc]).tobytes() for doc in batch.column("parts").to_pylist()]
+            ids = [join_chunks(coder, [unpack(p["ids"], "<u4")[0] for p in doc]).tobytes() for doc in batch.column("parts").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], schema=_IDS)
 
     return run
