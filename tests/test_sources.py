@@ -41,9 +41,8 @@ def test_folder_word_count_matches_brute_force(spark, tmp_path):
     assert got == dict(want)
     names = {r.path.rsplit("/", 1)[-1] for r in read_file_folder(spark, folder).collect()}
     # Names come back literally, not percent-encoded.  How non-ASCII letters in
-    # names decode depends on the JVM's file-name encoding, and the folder
-    # reader lists no zero-byte files.
-    assert {"a.txt", "blank.txt", "c.txt"} <= names
+    # names decode depends on the JVM's file-name encoding.
+    assert {"a.txt", "blank.txt", "c.txt", "empty.txt"} <= names and len(names) == len(files)
     assert any(n.startswith("b b+c%") for n in names)
 
 

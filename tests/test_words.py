@@ -128,7 +128,7 @@ def test_abstract_word_count(spark, tables):
 def test_sample_sentences_word_count(spark):
     rows = W.count_folder_words(spark).collect()
     d = {r.word: r["count"] for r in rows}
-    assert d["Francisco"] == 4 and d["Spark"] == 3 and d["I"] == 3
+    assert d["the"] == 6 and d["The"] == 2 and d["boats"] == 1
 
 
 def test_top_k_large_k_uses_distributed_rank(spark):

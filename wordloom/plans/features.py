@@ -119,6 +119,8 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The release clustering vocabulary (10,000 terms, minDF 2)."""
     docs = release_documents(spark, tables_dir).select("path", "filtered")
     table = RankedVocabulary(inputCol="filtered", vocabSize=10_000, minDF=2).vocabulary_table(docs)
+    if table.isEmpty():
+        raise ValueError("no term is in enough documents for a vocabulary")
     return table
 
 

@@ -78,18 +78,18 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(URI, modification time in ms) of the zero-byte files below ``folder``.
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly inside ``path`` (empty if it is missing)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    Names that Spark's readers skip, starting with ``_`` or ``.``, are left out.
+    """
+    fs, p = _fs_path(spark, folder)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and status.getPath().getName()[0] not in "_.":
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return found
 
 
 # Versioned folders -----------------------------------------------------
@@ -124,12 +124,15 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return _versions(spark, root, committed_only=True)
 
 
-def new_version_path(spark: SparkSession, root: str, number: int | None = None) -> str:
-    """Path for a new version; by default numbered after every existing one."""
+def new_version_path(spark: SparkSession, root: str, number: int | None = None, tag: str = "") -> str:
+    """Path for a new version; by default numbered after every existing one.
+
+    ``tag`` (hexadecimal digits) tells readers what the version holds.
+    """
     if number is None:
         existing = _versions(spark, root, committed_only=False)
         number = existing[-1][0] + 1 if existing else 1
-    return f"{root.rstrip('/')}/v{number:012d}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/v{number:012d}-{tag}{uuid.uuid4().hex[:12]}"
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
@@ -145,10 +148,10 @@ def latest_committed(spark: SparkSession, root: str, below: int | None = None) -
     return versions[-1][1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, fmt: str = "parquet", number: int | None = None, **options) -> str:
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", number: int | None = None, tag: str = "", **options) -> str:
     """Write ``df`` as a new committed version of the table at ``root``."""
     spark = df.sparkSession
-    path = new_version_path(spark, root, number)
+    path = new_version_path(spark, root, number, tag)
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
     mark_committed(spark, path)
     return path

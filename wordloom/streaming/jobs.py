@@ -31,6 +31,9 @@ POST_SCHEMA = (
 )
 REQUEST_SCHEMA = "request_id long, sent_at timestamp, channel string, text string"
 
+MAX_FILE_AGE = "36500d"
+"""File sources drop files modified longer than this before the newest one."""
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -69,6 +72,7 @@ def _parquet_stream(spark: SparkSession, source: str, schema: str, files_per_tri
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .parquet(source)
     )
@@ -83,7 +87,7 @@ def stream_word_counts(
     checkpoint: str,
     table_root: str,
     files_per_trigger: int = 100,
-    max_file_age: str = "3650d",
+    max_file_age: str = MAX_FILE_AGE,
     available_now: bool = True,
     interval: str = "1 minute",
 ):
@@ -110,15 +114,17 @@ def stream_word_counts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_root, batch_id)
+        named = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("query", F.lit(checkpoint))
+        sinks.append_batch(named, table_root, batch_id, checkpoint)
 
     return _run(counts, sink, checkpoint, available_now, interval, output_mode="update")
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """word, count: each word's total from the latest batch that changed it."""
-    changes = sinks.read_batches(spark, table_root, "word string, count long, batch_id long")
-    return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    """word, count: each word's total from the latest batch that changed it, over all queries."""
+    changes = sinks.read_batches(spark, table_root, "word string, count long, batch_id long, query string")
+    latest = changes.groupBy("query", "word").agg(F.max_by("count", "batch_id").alias("count"))
+    return latest.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 # --------------------------------------------------------------- scoring
@@ -131,7 +137,7 @@ def stream_score_requests(
     checkpoint: str,
     out_root: str,
     quarantine_root: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 100,
     available_now: bool = True,
     interval: str = "1 minute",
 ):
@@ -149,9 +155,10 @@ def stream_score_requests(
             batch.where(F.col("text").isNull()).select("request_id", "sent_at", "channel"),
             quarantine_root,
             batch_id,
+            checkpoint,
         )
         scored = CL.score(model, batch.where(F.col("text").isNotNull()), ["request_id", "sent_at"])
-        sinks.append_batch(scored, out_root, batch_id)
+        sinks.append_batch(scored, out_root, batch_id, checkpoint)
 
     return _run(requests, sink, checkpoint, available_now, interval)
 
@@ -170,7 +177,7 @@ def stream_posts_to_table(
     source: str,
     checkpoint: str,
     table_root: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 100,
     late_delivery: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -187,7 +194,7 @@ def stream_posts_to_table(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table_root, batch_id)
+        sinks.append_batch(batch, table_root, batch_id, checkpoint)
 
     return _run(posts, sink, checkpoint, available_now, interval)
 
@@ -201,7 +208,7 @@ def stream_daily_label_counts(
     source: str,
     checkpoint: str,
     table_root: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 100,
     lateness: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -228,7 +235,7 @@ def stream_daily_label_counts(
                 F.count(F.lit(1)).alias("total"),
             )
         )
-        sinks.add_into(counts, table_root, batch_id, ["day"], ["positives", "negatives", "total"])
+        sinks.add_into(counts, table_root, batch_id, ["day"], ["positives", "negatives", "total"], checkpoint)
 
     return _run(posts, sink, checkpoint, available_now, interval)
 
@@ -242,7 +249,7 @@ def stream_hourly_request_counts(
     source: str,
     checkpoint: str,
     table_root: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 100,
     lateness: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
@@ -261,7 +268,7 @@ def stream_hourly_request_counts(
         counts = batch.groupBy(utc_hour_start("sent_at").alias("hour_start"), "channel").agg(
             F.count(F.lit(1)).alias("requests")
         )
-        sinks.add_into(counts, table_root, batch_id, ["hour_start", "channel"], ["requests"])
+        sinks.add_into(counts, table_root, batch_id, ["hour_start", "channel"], ["requests"], checkpoint)
 
     return _run(requests, sink, checkpoint, available_now, interval)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import kmeans as KM
 from wordloom.operators.points import parse_point_lines
-from wordloom.runtime import write_version
+from wordloom.runtime import latest_committed, write_version
 from wordloom.streaming import sinks
 from wordloom.streaming.jobs import _parquet_stream, _run
 
@@ -30,8 +30,8 @@ POINT_LINE_SCHEMA = "file_name string, line_no long, value string"
 STATE_SCHEMA = "cluster int, centre array<double>, weight double"
 
 
-def _read_state(spark: SparkSession, root: str, batch_id: int) -> list[tuple[list[float], float]]:
-    prev = sinks.previous_state(spark, root, batch_id)
+def _read_state(spark: SparkSession, root: str, number: int) -> list[tuple[list[float], float]]:
+    prev = latest_committed(spark, root, below=number)
     if prev is None:
         return []
     # k rows: the model itself.
@@ -77,7 +77,7 @@ def stream_kmeans_points(
     k: int = 6,
     decay: float = 0.9,
     dims: int = 5,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 100,
     available_now: bool = True,
     interval: str = "1 minute",
 ):
@@ -85,15 +85,15 @@ def stream_kmeans_points(
     lines = _parquet_stream(spark, source, POINT_LINE_SCHEMA, files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if sinks.is_committed(spark, state_root, batch_id):
-            return
+        tag = sinks.batch_tag(checkpoint, batch_id)
+        number = sinks.version_number(spark, state_root, tag)
         points = parse_point_lines(batch, dims).where(F.col("reason").isNull()).select("features")
-        state = _read_state(spark, state_root, batch_id)
+        state = _read_state(spark, state_root, number)
         new_state = update_centres(points, state, k, decay)
         if not new_state:
             return
         rows = [(i, c, w) for i, (c, w) in enumerate(new_state)]
-        write_version(spark.createDataFrame(rows, STATE_SCHEMA), state_root, number=batch_id)
+        write_version(spark.createDataFrame(rows, STATE_SCHEMA), state_root, number=number, tag=tag)
 
     return _run(lines, sink, checkpoint, available_now, interval)
 

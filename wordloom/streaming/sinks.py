@@ -1,63 +1,69 @@
 """Idempotent sinks for ``foreachBatch``.
 
 Structured Streaming replays a micro-batch after a failure with the same
-batch id.  Every sink here writes a committed version folder numbered by the
-batch id (see ``runtime.write_version``) and skips a batch whose version is
-already committed, so the output is exactly once although the sink itself
-may be called more than once.  Nothing is overwritten or deleted.
+batch id.  Every call here writes a committed version folder (see
+``runtime.write_version``) whose tag names the query, by its checkpoint folder,
+and the batch.  A replay consumes its batch like any other, which Spark's state
+stores rely on, and writes a further version with the same tag; readers take one
+version for each tag.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.runtime import committed_versions, latest_committed, write_version
 
+TAG_LENGTH = 16
+
+
+def batch_tag(query: str, batch_id: int) -> str:
+    """Hexadecimal name of one batch of the query with the checkpoint ``query``."""
+    return hashlib.sha256(f"{query}\n{batch_id}".encode()).hexdigest()[:TAG_LENGTH]
+
+
+def _tag_of(path: str) -> str:
+    return path.rsplit("-", 1)[-1][:TAG_LENGTH]
 
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(n == batch_id for n, _ in committed_versions(spark, root))
 
+def version_number(spark: SparkSession, root: str, tag: str) -> int:
+    """Number for a batch's version: as before if it is a replay, else a new last one."""
+    versions = committed_versions(spark, root)
+    own = [n for n, path in versions if _tag_of(path) == tag]
+    return own[0] if own else versions[-1][0] + 1 if versions else 0
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as the version numbered ``batch_id``."""
-    if not _committed(df.sparkSession, root, batch_id):
-        write_version(df, root, number=batch_id)
+
+def append_batch(df: DataFrame, root: str, batch_id: int, query: str = "") -> None:
+    """Store one micro-batch's rows."""
+    tag = batch_tag(query, batch_id)
+    write_version(df, root, number=version_number(df.sparkSession, root, tag), tag=tag)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows appended so far: one committed folder per batch id."""
-    per_batch: dict[int, str] = {}
-    for n, path in committed_versions(spark, root):
-        per_batch.setdefault(n, path)
+    """All rows appended so far, each batch once."""
+    per_batch: dict[str, str] = {}
+    for _, path in committed_versions(spark, root):
+        per_batch.setdefault(_tag_of(path), path)
     if not per_batch:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*per_batch.values())
 
 
-def add_into(counts: DataFrame, root: str, batch_id: int, keys: list[str], values: list[str]) -> None:
-    """Add this batch's counts to the stored totals, as version ``batch_id``.
+def add_into(counts: DataFrame, root: str, batch_id: int, keys: list[str], values: list[str], query: str = "") -> None:
+    """Add this batch's counts to the stored totals.
 
-    The new version is the newest earlier version plus the batch, summed per
-    key, so a replayed batch would recompute the same totals; it is skipped
-    once committed.
+    The new version is the newest version before this batch plus the batch,
+    summed per key, so a replayed batch gives the same totals again.
     """
-    spark = counts.sparkSession
-    if _committed(spark, root, batch_id):
-        return
-    prev = latest_committed(spark, root, below=batch_id)
+    spark, tag = counts.sparkSession, batch_tag(query, batch_id)
+    number = version_number(spark, root, tag)
+    prev = latest_committed(spark, root, below=number)
     merged = counts if prev is None else spark.read.parquet(prev).unionByName(counts)
     totals = merged.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-    write_version(totals, root, number=batch_id)
-
-
-def previous_state(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Newest committed version written by a batch before ``batch_id``."""
-    return latest_committed(spark, root, below=batch_id)
-
-
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return _committed(spark, root, batch_id)
+    write_version(totals, root, number=number, tag=tag)
 
 
 def read_totals(spark: SparkSession, root: str, schema: str) -> DataFrame:
