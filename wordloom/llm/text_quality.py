@@ -54,34 +54,35 @@ def with_counts(docs: DataFrame, window: int = 8) -> DataFrame:
     counted where they are, which needs no further shuffle.  Only texts in which a
     window repeats are looked at again for the extent of the repeats.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").repartition("doc_id")
+    # A struct is never null itself, so the join needs no null filter on one side and both sides read one shuffle.
+    texts = docs.select(F.struct("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), "lang").repartition("doc")
     split = F.split(F.btrim("text", F.lit(WHITE_SPACE)), "[\\x20\\x09-\\x0D]+")
     known = F.create_map(*(x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, words)))))
-    words = texts.select("doc_id", "lang", split.alias("words"))
-    words = words.select("doc_id", "lang", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("k"))
+    words = texts.select("doc", "lang", split.alias("words"))
+    words = words.select("doc", "lang", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("k"))
     at = lambda k: F.get("words", F.col("k") + k)
     whole = F.col("k") + window <= F.size("words")
     words = words.where(at(0) != "").select(
-        "doc_id",
+        "doc",
         F.when(whole, F.xxhash64(*map(at, range(window)))).otherwise(F.col("k")).alias("hash"),
         F.char_length(at(0)).alias("length"),
         F.coalesce(F.array_position(F.coalesce(known[F.col("lang")], F.array().cast("array<string>")), at(0)), F.lit(0)).alias("common"),
     )
     bins = 1 + max(map(len, COMMON_WORDS.values()))
-    counted = words.groupBy("doc_id", "hash", "length", "common").agg(F.count("*").alias("n"))
-    counted = counted.groupBy("doc_id").agg(
+    counted = words.groupBy("doc", "hash", "length", "common").agg(F.count("*").alias("n"))
+    counted = counted.groupBy("doc").agg(
         F.sum("n").alias("n_words"),
         F.sum(F.col("n") * F.col("length")).alias("word_chars"),
         F.max("n").alias("most"),
         F.array(*(F.sum(F.when(F.col("common") == k, F.col("n")).otherwise(0)).cast("double") for k in range(bins))).alias("vocabulary"),
     )
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    both = texts.join(counted, "doc_id", "left").withColumn("lines", lines).withColumn("n_symbols", F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long"))
+    both = texts.join(counted, "doc", "left").withColumn("lines", lines).withColumn("n_symbols", F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long"))
     both = both.withColumn("words", F.when(F.col("most") > 1, split))
     n = F.coalesce("word_chars", F.lit(0))
     characters = [F.col("n_symbols"), F.octet_length("text") - F.char_length("text"), F.char_length("text") - n, n]
     return both.select(
-        "doc_id",
+        "doc.doc_id",
         "lang",
         F.coalesce("n_words", F.lit(0)).alias("n_words"),
         n.alias("word_chars"),
