@@ -2,8 +2,9 @@
 
 Texts are cut into chunks where a rolling hash of the last bytes says so, hence
 equal passages give equal chunks wherever they stand.  Documents without a
-repeated chunk are encoded where they are read.  Of all others, each distinct
-chunk is encoded once and its ids are joined to every place that has it.  Cuts lie
+repeated chunk are encoded where they are read, and so are the stretches between
+repeated chunks in all others.  Each distinct repeated chunk is encoded once and its
+ids are joined to every place that has it.  Cuts lie
 between a word and the white space after it; where the tokenizer could read
 across such a cut, the chunks around it are encoded again together.
 """
@@ -113,7 +114,7 @@ def _batch_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 _IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 _PLACE = pa.struct([("doc_id", pa.int64()), ("pos", pa.int32())])
-_CHUNKS = pa.schema([("digest", pa.binary()), ("chunk", pa.string()), ("places", pa.list_(_PLACE))])
+_CHUNKS = pa.schema([("digest", pa.binary()), ("chunk", pa.string()), ("ids", pa.binary()), ("places", pa.list_(_PLACE))])
 
 
 def _encode_alone(content, repeated):
@@ -132,20 +133,36 @@ def _encode_alone(content, repeated):
     return run
 
 
-def _cut_shared(repeated):
-    """Task: distinct chunks of the other documents, each with its places."""
+def _cut_shared(content, repeated):
+    """Task: of the other documents, distinct repeated chunks with their places, and ids of what lies between."""
 
     def run(batches):
-        known = repeated.value
+        coder, known = _tokenizer(content.value), repeated.value
         for batch in batches:
             found: dict[bytes, tuple[bytes, list]] = {}
+            between: list[tuple[dict, list[bytes]]] = []
             for doc, text in _texts(batch):
                 parts = chunks(text)
-                if known(_keys(parts)).any():
-                    for pos, part in enumerate(parts):
-                        found.setdefault(_digest(part), (part, []))[1].append({"doc_id": doc, "pos": pos})
+                again = known(_keys(parts))
+                if not again.any():
+                    continue
+                for pos, part in enumerate(parts):
+                    place = {"doc_id": doc, "pos": pos}
+                    if again[pos]:
+                        found.setdefault(_digest(part), (part, []))[1].append(place)
+                    elif pos and not again[pos - 1]:
+                        between[-1][1].append(part)
+                    else:
+                        between.append((place, [part]))
+            ids = [pack(coder.encode(b"".join(parts).decode())) for _, parts in between]
+            places = [p for _, p in found.values()] + [[place] for place, _ in between]
             yield pa.record_batch(
-                [pa.array(list(found), pa.binary()), pa.array([c.decode() for c, _ in found.values()], pa.string()), pa.array([p for _, p in found.values()], pa.list_(_PLACE))],
+                [
+                    pa.array([*found, *(None for _ in between)], pa.binary()),
+                    pa.array([*(c.decode() for c, _ in found.values()), *(None for _ in between)], pa.string()),
+                    pa.array([*(None for _ in found), *ids], pa.binary()),
+                    pa.array(places, pa.list_(_PLACE)),
+                ],
                 schema=_CHUNKS,
             )
 
@@ -209,11 +226,14 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     repeated = spark.sparkContext.broadcast(repeated_keys(texts, _batch_keys))
     alone = texts.mapInArrow(_encode_alone(content, repeated), "doc_id long, ids binary")
 
-    shared = texts.mapInArrow(_cut_shared(repeated), "digest binary, chunk string, places array<struct<doc_id: long, pos: int>>")
-    shared = stored(shared, "shared-chunks")
+    pieces = texts.mapInArrow(_cut_shared(content, repeated), "digest binary, chunk string, ids binary, places array<struct<doc_id: long, pos: int>>")
+    pieces = stored(pieces, "text-pieces")
+    shared = pieces.where("digest IS NOT NULL")
     once = shared.groupBy("digest").agg(F.first("chunk").alias("chunk")).mapInArrow(_encode_chunks(content), "digest binary, ids binary")
     places = shared.select("digest", F.explode("places").alias("place")).select("digest", "place.*").distinct()
-    parts = places.join(once, "digest").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
+    between = pieces.where("digest IS NULL").select(F.explode("places").alias("place"), "ids").select("place.*", "ids")
+    parts = places.join(once, "digest").select("doc_id", "pos", "ids").union(between)
+    parts = parts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
     empty = texts.where("text IS NULL OR text = ''").select("doc_id", F.lit(b"").alias("ids")).distinct()
     return alone.union(parts.mapInArrow(_assemble(content), "doc_id long, ids binary")).union(empty)
 
