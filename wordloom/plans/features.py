@@ -24,6 +24,7 @@ from wordloom.operators.features import (
     term_statistics,
     vector_rows,
 )
+from wordloom.plans.records import clean_posts
 from wordloom.runtime import ensure_checkpoint_dir, spread
 from wordloom.sources.files import read_table
 from wordloom.sources.releases import documents
@@ -103,9 +104,13 @@ def fit_term_features(
 
 def release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release documents with their stop-word-filtered tokens in ``filtered``."""
-    files = spread(read_table(spark, tables_dir, "release_files"), "path")
-    stop = english_stop_words()
-    return documents(files).withColumn("filtered", remove_stop_words(tokenize("filetext"), stop, already_lower=True))
+    return filtered_documents(read_table(spark, tables_dir, "release_files"))
+
+
+def filtered_documents(files: DataFrame) -> DataFrame:
+    """Documents of ``files`` with their stop-word-filtered tokens in ``filtered``."""
+    tokens = remove_stop_words(tokenize("filetext"), english_stop_words(), already_lower=True)
+    return documents(spread(files, "path")).withColumn("filtered", tokens)
 
 
 def release_term_features(spark: SparkSession, tables_dir: str, vocab_size: int = 10_000, min_df: float = 2) -> tuple[DataFrame, TermFeatures]:
@@ -124,6 +129,24 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def vocabulary_drift(spark: SparkSession, tables_dir: str, cutoff: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """Terms that the release vocabulary lost, gained or kept at ``cutoff``, with their ranks.
+
+    Files modified before the cut-off make the old vocabulary, all others the
+    new one.  ``rank_change`` is positive for terms that have risen.
+    """
+    files = read_table(spark, tables_dir, "release_files")
+    is_old = F.col("modified_at") < F.lit(cutoff).cast("timestamp")
+
+    def ranks(side: DataFrame, name: str) -> DataFrame:
+        terms = ranked_vocabulary(term_statistics(filtered_documents(side), "filtered"), 10_000, 2)
+        return terms.select("term", (F.col("term_index") + 1).alias(name))
+
+    both = ranks(files.where(is_old), "rank_before").join(ranks(files.where(~is_old), "rank_after"), "term", "full")
+    change = F.when(F.col("rank_after").isNull(), "lost").when(F.col("rank_before").isNull(), "gained").otherwise("kept")
+    return both.select("term", change.alias("change"), "rank_before", "rank_after", (F.col("rank_before") - F.col("rank_after")).alias("rank_change"))
+
+
 def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """path, term_index, count of vocabulary terms per release document."""
     docs, feats = release_term_features(spark, tables_dir)
@@ -243,6 +266,22 @@ def post_hashed_counts(spark: SparkSession, tables_dir: str, buckets: int = 1000
     return vector_rows(vec, ["post_id"], "features", "bucket", "count")
 
 
+def sentiment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, the positive and negative posts that hold it, and its chi-square with the label.
+
+    Posts are the usable training rows, each counted once.
+    """
+    posts = clean_posts(read_table(spark, tables_dir, "sentiment_posts")).clean
+    positive, negative = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    total = posts.agg(positive.alias("positive"), negative.alias("negative")).first()
+    words = posts.select("label", F.explode(F.array_distinct(tokenize("text"))).alias("word"))
+    counts = words.groupBy("word").agg(positive.alias("positive_posts"), negative.alias("negative_posts"))
+    a, b = F.col("positive_posts").cast("double"), F.col("negative_posts").cast("double")
+    c, d = total.positive - a, total.negative - b
+    chi_square = F.try_divide((a + b + c + d) * F.pow(a * d - b * c, F.lit(2.0)), (a + b) * (c + d) * (a + c) * (b + d))
+    return counts.withColumn("chi_square", chi_square)
+
+
 # DuckDB statement of journal_articles.
 JOURNAL_ARTICLES_SQL = """
 SELECT * FROM publications WHERE ItemType = 'Journal Article'
