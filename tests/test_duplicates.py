@@ -43,7 +43,11 @@ def test_frequent_items_small_counters_exact_bound(spark):
     got = {r.w: r.estimated_count for r in frequent_items(df, "w", 0.1, 0.02).collect()}
     n = len(items)
     assert set(got) == {"a", "b"}
-    assert 500 - 0.02 * n <= got["a"] <= 500 and 300 - 0.02 * n <= got["b"] <= 300
+    assert 500 <= got["a"] <= 500 + 0.02 * n and 300 <= got["b"] <= 300 + 0.02 * n
+
+
+def test_frequent_items_of_nothing(spark):
+    assert frequent_items(spark.createDataFrame([], "w string"), "w", 0.1, 0.02).count() == 0
 
 
 def test_approx_distinct_words(spark, tables):

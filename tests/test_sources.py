@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.brute import file_lines, space_words
 from wordloom.plans import classify as K
 from wordloom.plans import clusters as C
@@ -92,6 +94,20 @@ def test_cluster_folder_saves_a_reloadable_clusterer(spark, tmp_path):
     assert sorted(again.values()) == sorted(out.values())
 
 
+def test_large_file_is_read_in_several_tasks(spark, tmp_path):
+    from wordloom.sources.files import read_lines
+
+    (tmp_path / "large.txt").write_text("one two\n" * 200_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        tasks = read_lines(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+        got = {r.word: r["count"] for r in W.count_folder_words(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 4 and got == {"one": 200_000, "two": 200_000}
+
+
 def test_read_lines_matches_line_rules(spark, tmp_path):
     from collections import Counter
 

@@ -131,15 +131,15 @@ def test_sample_sentences_word_count(spark):
     assert d["the"] == 6 and d["The"] == 2 and d["boats"] == 1
 
 
-def test_top_k_large_k_uses_distributed_rank(spark):
+def test_top_k_of_many_rows(spark):
     from pyspark.sql import functions as F
 
-    from wordloom.operators.ranking import MERGE_LIMIT, top_k
+    from wordloom.operators.ranking import top_k
 
     rows = [(f"w{i % 1700}", i % 37) for i in range(5000)]
     df = spark.createDataFrame(rows, "word string, n int").groupBy("word").agg(F.sum("n").alias("count"))
     order = [F.col("count").desc(), F.col("word").asc()]
-    k = MERGE_LIMIT + 200
+    k = 1200
     got = [(r["rank"], r.word) for r in top_k(df, k, order).orderBy("rank").collect()]
     want = sorted(((r["count"], r.word) for r in df.collect()), key=lambda t: (-t[0], t[1]))[:k]
     assert got == [(i + 1, w) for i, (_, w) in enumerate(want)]

@@ -55,22 +55,11 @@ def global_rank(
     )
 
 
-# Largest k for which per-partition top-k lists are merged in one place.
-MERGE_LIMIT = 1000
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of a total order, with a 1-based int rank.
 
-    For small ``k``, ``orderBy().limit(k)`` keeps a top-k list per partition
-    and merges them, so at most ``k`` rows per partition meet in one place.
-    That merge grows with the partition count, so for larger ``k`` (a
-    vocabulary of tens of thousands of terms over thousands of partitions)
-    the rows are ranked with ``global_rank`` and filtered instead.
+    Every partition keeps only its own first ``k`` rows, and these are merged, so
+    the whole table is never sorted.
     """
-    if k <= MERGE_LIMIT:
-        head = df.orderBy(*order).limit(k)
-        w = Window.orderBy(*order)
-        return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    ranked = global_rank(df, order, rank_col)
-    return ranked.where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
+    head = df.orderBy(*order).limit(k)
+    return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

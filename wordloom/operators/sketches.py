@@ -1,61 +1,24 @@
-"""Bounded-memory summary of frequent items.
-
-Frequent items use Misra-Gries summaries (Misra and Gries, 1982), which are
-mergeable (Agarwal et al., 2012): each task keeps at most ``k`` counters over
-its own rows, so memory per task is fixed whatever the data size, and the
-per-task summaries are added up in a small shuffle.  Every estimate is an
-undercount by at most ``N / (k + 1)``, where ``N`` is the number of items.
-"""
+"""Bounded-memory summary of frequent items."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.runtime import ensure_checkpoint_dir
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            vc = pdf["item"].value_counts()
-            total += int(vc.sum())
-            counters = counters.add(vc, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        # The partition's item total travels as a row with a null item.
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-
-    return summarize
-
 
 def frequent_items(items: DataFrame, item_col: str, min_share: float, max_error: float) -> DataFrame:
     """Items whose share of all items may reach ``min_share``, with estimates.
 
-    Reports every item with true share >= ``min_share``; every reported item
-    has share >= ``min_share - max_error``; each ``estimated_count`` is at
-    most ``max_error * N`` below the true count.  Uses one pass over the
-    items and ``ceil(1 / max_error)`` counters per task.
+    Reports every item with true share >= ``min_share``; every reported item has
+    share >= ``min_share - max_error``; each ``estimated_count`` is at most
+    ``max_error * N`` above the true count of the N items.  One pass with Spark's
+    frequent-items sketch, whose size depends on ``max_error`` alone.
     """
-    k = math.ceil(1.0 / max_error)
-    partial = items.select(F.col(item_col).alias("item")).mapInPandas(
-        _misra_gries(k), "item string, count long"
-    )
-    # The merged summaries hold at most k rows per task; checkpointing them
-    # lets the total and the answer come from one pass over the items.
-    ensure_checkpoint_dir(items.sparkSession)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("estimated_count")).checkpoint(eager=True)
-    total = merged.where(F.col("item").isNull()).first()
-    n = int(total.estimated_count) if total and total.estimated_count is not None else 0
-    threshold = (min_share - max_error) * n
-    result = merged.where(
-        F.col("item").isNotNull() & (F.col("estimated_count") >= F.lit(threshold)) & (F.lit(n) > 0)
-    )
-    return result.select(F.col("item").alias(item_col), F.col("estimated_count").cast("long"))
+    # A sketch of m slots errs by at most 3.5 N / m and fills three quarters of them.
+    tracked = math.ceil(0.75 * 2 ** math.ceil(math.log2(3.5 / max_error)))
+    most = math.ceil(1 / (min_share - max_error))
+    top = F.expr(f"approx_top_k(_item, {most}, {max(tracked, most)})")
+    found = items.select(F.col(item_col).alias("_item")).where("_item IS NOT NULL").agg(top.alias("top"), F.count("*").alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= min_share * F.col("n")).select(F.col("item").alias(item_col), F.col("count").alias("estimated_count"))

@@ -19,7 +19,7 @@ def heavy_hitter_words(
     """word, estimated_count for lower-cased post words of share >= 0.5%.
 
     One pass with bounded memory per task; estimates are at most 0.05% of all
-    words below the truth, and nothing under 0.45% is reported.
+    words above the truth, and nothing under 0.45% is reported.
     """
     posts = read_table(spark, tables_dir, "sentiment_posts")
     words = text_words(posts, "text", lower=True).where(F.col("word") != "")
@@ -52,7 +52,9 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpointed, so the file contents are read and hashed once although
     both sides of the join use it.  The per-group aggregate is partial (one
     very large group of copies is reduced inside each task), and the join
-    back to the files has one row per group on its small side.
+    back to the files has one row per group on its small side.  That side is
+    checkpointed too: Spark splits a large group in the join over several tasks
+    only if no aggregation is part of the join's own stage.
     """
     docs = documents(spread(read_table(spark, tables_dir, "release_files"), "path"))
     ensure_checkpoint_dir(spark)
@@ -65,5 +67,6 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         keyed.groupBy("_h", "_n")
         .agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
+        .checkpoint(eager=True)
     )
     return keyed.join(groups, ["_h", "_n"]).select("path", "group_path", "group_size")

@@ -13,7 +13,7 @@ from wordloom.functions.names import release_name_fields
 from wordloom.functions.text import lowercase, split_on_space
 from wordloom.operators import words as W
 from wordloom.operators.ranking import global_rank, top_k
-from wordloom.sources.files import read_file_folder, read_table, sample_files
+from wordloom.sources.files import read_lines, read_table, sample_files
 from wordloom.sources.releases import lines as file_lines_rows
 
 
@@ -23,8 +23,9 @@ def count_folder_words(spark: SparkSession, folder: str | None = None, lower: bo
     With no folder, counts the built-in sample sentences.  ``lower`` folds
     each line to lower case first.
     """
-    files = sample_files(spark) if folder is None else read_file_folder(spark, folder)
-    return _count_files(files, lower)
+    if folder is None:
+        return _count_files(sample_files(spark), lower)
+    return W.rarest_first(W.count_words(W.line_words(read_lines(spark, folder), lower=lower)))
 
 
 def _count_files(files: DataFrame, lower: bool) -> DataFrame:

@@ -56,20 +56,19 @@ def target_partitions(spark: SparkSession) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-repartition ``df`` by ``keys`` when it arrives in too few partitions.
+INPUT_PARTITIONS = "spark.wordloom.inputPartitions"
+"""Session setting: partitions to deal a job's input rows to; unset, they stay as read."""
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many partitions as ``INPUT_PARTITIONS`` names.
 
     A Parquet row group cannot be split, so a small table of large rows (whole
-    files, long texts) may land in a single task.  Large inputs already come in
-    many splits and pass through untouched, so no shuffle is added at scale.
+    files, long texts) may land in a single task.  Set the number for such inputs;
+    without it no shuffle is added.
     """
-    spark = df.sparkSession
-    want = min_partitions or target_partitions(spark)
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    if keys:
-        return df.repartition(want, *keys)
-    return df.repartition(want)
+    wanted = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted), *keys) if wanted else df
 
 
 def _fs_path(spark: SparkSession, path: str):

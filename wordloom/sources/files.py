@@ -64,8 +64,11 @@ def sample_files(spark: SparkSession, lines: Sequence[str] = SAMPLE_SENTENCES) -
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file or folder, in the ``value`` column."""
-    return spark.read.text(path).select(F.make_valid_utf8("value").alias("value"))
+    """One row per line of a file, or of all files below a folder, in the ``value`` column.
+
+    Large files are read in several tasks.
+    """
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(F.make_valid_utf8("value").alias("value"))
 
 
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
