@@ -68,7 +68,8 @@ def dedupe_stream(df: DataFrame, key: str, event_time: str | None = None, latene
     return df.dropDuplicates([key])
 
 
-def _parquet_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int) -> DataFrame:
+def parquet_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int = 100) -> DataFrame:
+    """The Parquet files at ``source`` (a folder or a path pattern) as a stream."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -93,13 +94,9 @@ def stream_word_counts(
 ):
     """Keep case-sensitive word counts of the files arriving in ``folder``.
 
-    Files are taken oldest modification first.  The running count of every
-    word lives in Spark's state store (checkpointed with the query), and each
-    micro-batch appends only the words whose counts changed, with their new
-    totals; ``read_word_counts`` takes each word's latest total.  So a batch
-    writes in proportion to what arrived, not to the whole vocabulary.
-    ``max_file_age`` is how far back in modification time a newly arriving
-    file is still accepted (the source remembers files seen in that span).
+    Files are taken oldest modification first.  ``max_file_age`` is how far back in
+    modification time a newly arriving file is still accepted (the source remembers
+    files seen in that span).
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -109,6 +106,19 @@ def stream_word_counts(
         .option("maxFileAge", max_file_age)
         .load(folder)
     )
+    return count_streamed_words(files, checkpoint, table_root, available_now, interval)
+
+
+def count_streamed_words(
+    files: DataFrame, checkpoint: str, table_root: str, available_now: bool = True, interval: str = "1 minute"
+):
+    """Keep case-sensitive word counts of a stream of files with their bytes in ``content``.
+
+    The running count of every word lives in Spark's state store (checkpointed with
+    the query), and each micro-batch appends only the words whose counts changed, with
+    their new totals; ``read_word_counts`` takes each word's latest total.  So a batch
+    writes in proportion to what arrived, not to the whole vocabulary.
+    """
     counts = lines_to_words(files, split_lines(decode_utf8("content"))).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -148,17 +158,17 @@ def stream_score_requests(
     dropped by streaming deduplication on ``request_id``.
     """
     model = CL.load_classifier(model_path)
-    requests = dedupe_stream(_parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger), "request_id")
+    requests = dedupe_stream(parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger), "request_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(
-            batch.where(F.col("text").isNull()).select("request_id", "sent_at", "channel"),
-            quarantine_root,
-            batch_id,
-            checkpoint,
-        )
-        scored = CL.score(model, batch.where(F.col("text").isNotNull()), ["request_id", "sent_at"])
-        sinks.append_batch(scored, out_root, batch_id, checkpoint)
+        batch.persist()
+        try:
+            unusable = batch.where(F.col("text").isNull()).select("request_id", "sent_at", "channel")
+            sinks.append_batch(unusable, quarantine_root, batch_id, checkpoint)
+            scored = CL.score(model, batch.where(F.col("text").isNotNull()), ["request_id", "sent_at"])
+            sinks.append_batch(scored, out_root, batch_id, checkpoint)
+        finally:
+            batch.unpersist()
 
     return _run(requests, sink, checkpoint, available_now, interval)
 
@@ -189,7 +199,7 @@ def stream_posts_to_table(
     ``"1 day"``) bounds the deduplication state by a watermark on it.
     """
     posts = dedupe_stream(
-        _parquet_stream(spark, source, POST_SCHEMA, files_per_trigger),
+        parquet_stream(spark, source, POST_SCHEMA, files_per_trigger),
         "post_id", "ingested_at", late_delivery,
     )
 
@@ -221,7 +231,7 @@ def stream_daily_label_counts(
     on ``posted_at`` and rows later than that are dropped.
     """
     posts = dedupe_stream(
-        _parquet_stream(spark, source, POST_SCHEMA, files_per_trigger),
+        parquet_stream(spark, source, POST_SCHEMA, files_per_trigger),
         "post_id", "posted_at", lateness,
     )
 
@@ -260,7 +270,7 @@ def stream_hourly_request_counts(
     bounded by a watermark on ``sent_at``; rows later than that are dropped.
     """
     requests = dedupe_stream(
-        _parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger),
+        parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger),
         "request_id", "sent_at", lateness,
     )
 

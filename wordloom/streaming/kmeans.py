@@ -12,7 +12,7 @@ The state is only the k centres and their weights.  Each micro-batch:
 
 With ``a = 1`` this is an exact running mean of the assigned points; smaller
 ``a`` lets centres follow drifting data.  The state is written as a version
-numbered by the batch id; a replayed batch finds it committed and is skipped.
+tagged with the batch; a replayed batch starts from the same older state again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from wordloom.operators import kmeans as KM
 from wordloom.operators.points import parse_point_lines
 from wordloom.runtime import latest_committed, write_version
 from wordloom.streaming import sinks
-from wordloom.streaming.jobs import _parquet_stream, _run
+from wordloom.streaming.jobs import _run, parquet_stream
 
 POINT_LINE_SCHEMA = "file_name string, line_no long, value string"
 STATE_SCHEMA = "cluster int, centre array<double>, weight double"
@@ -82,7 +82,7 @@ def stream_kmeans_points(
     interval: str = "1 minute",
 ):
     """Run streaming k-means over point-line files arriving in ``source``."""
-    lines = _parquet_stream(spark, source, POINT_LINE_SCHEMA, files_per_trigger)
+    lines = parquet_stream(spark, source, POINT_LINE_SCHEMA, files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag = sinks.batch_tag(checkpoint, batch_id)
