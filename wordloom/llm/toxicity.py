@@ -18,20 +18,37 @@ from wordloom.llm.textwords import Words, text_slices
 from wordloom.sources import read_table
 
 WINDOW, STRIDE = 32, 24
-ROWS, WIDTH, STATE = 1 << 14, 8, 8
+ROW_BITS, WIDTH, STATE = 16, 8, 8
+ROWS = 1 << ROW_BITS
 BATCH = 2048
-TOXIC_SAMPLE, CLEAN_SAMPLE = 800, 1600
+TOXIC_SAMPLE, CLEAN_SAMPLE = 800, 3000
 """Most labelled texts of each kind that training uses."""
 THRESHOLD = 0.3
+MIN_SHARE = 0.005
+"""Embeddings that a smaller share of the training texts uses stay zero, lest rare words
+of toxic texts count as toxic."""
+
+_PLAIN = np.zeros(256, bool)
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
+def bare_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte positions of the words without punctuation around them."""
+    plain, at = _PLAIN[words.data], np.arange(len(words.data))
+    start = np.minimum.accumulate(np.where(plain, at, len(at))[::-1])[::-1][words.start]
+    end = np.maximum.accumulate(np.where(plain, at, -1))[words.end - 1] + 1
+    none = start >= end
+    return np.where(none, words.start, start), np.where(none, words.end, end)
 
 
 def word_inputs(words: Words) -> np.ndarray:
-    """Embedding rows of each word: the word, its first 3, 4 and 5 and last 3 and 4 bytes."""
-    spans = [(words.start, words.end)]
-    spans += [(words.start, np.minimum(words.start + k, words.end)) for k in (3, 4, 5)]
-    spans += [(np.maximum(words.end - k, words.start), words.end) for k in (3, 4)]
+    """Embedding rows of each word: the bare word, its first 3, 4 and 5 and last 3 and 4 bytes."""
+    start, end = bare_spans(words)
+    spans = [(start, end)]
+    spans += [(start, np.minimum(start + k, end)) for k in (3, 4, 5)]
+    spans += [(np.maximum(end - k, start), end) for k in (3, 4)]
     rows = [words.hashes(True, a, b) + np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)) for k, (a, b) in enumerate(spans)]
-    return np.stack([(r >> np.uint64(50)).astype(np.int32) for r in rows], axis=1)
+    return np.stack([(r >> np.uint64(64 - ROW_BITS)).astype(np.int32) for r in rows], axis=1)
 
 
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -148,10 +165,12 @@ def train(texts: list[str], labels: list[int], seed: int = 1, steps: int = 400)
     """
     net, rng = GatedNetwork(seed), np.random.default_rng(seed)
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    rows, places, owners, base = [], [], [], 0
+    rows, places, owners, base, used = [], [], [], 0, np.zeros(ROWS + 1, np.int64)
     for first, _, words in text_slices(batch, "text"):
         place, text = windows(words)
         rows.append(word_inputs(words))
+        pairs = np.unique(words.text_of()[:, None] * (ROWS + 1) + rows[-1])
+        used += np.bincount(pairs % (ROWS + 1), minlength=ROWS + 1)
         places.append(np.where(place >= 0, place + base, -1))
         owners.append(text + first)
         base += len(words)
@@ -159,6 +178,8 @@ def train(texts: list[str], labels: list[int], seed: int = 1, steps: int = 400)
         return net
     rows, place, owner = np.concatenate(rows), np.concatenate(places), np.concatenate(owners)
     label = np.asarray(labels, np.float32)
+    rare = used < MIN_SHARE * len(texts)
+    net.p["embed"][rare] = 0
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     size, done = 256, 0
     for share, refresh in ((0.5, False), (0.5, True)):
@@ -171,7 +192,9 @@ def train(texts: list[str], labels: list[int], seed: int = 1, steps: int = 400)
                 inputs, kept = _inputs(rows, place[part]), {}
                 error = (_sigmoid(net.logits(inputs, kept)) - label[owner[part]]) / len(part)
                 done += 1
-                for k, g in net.gradients(inputs, kept, error.astype(np.float32)).items():
+                gradients = net.gradients(inputs, kept, error.astype(np.float32))
+                gradients["embed"][rare] = 0
+                for k, g in gradients.items():
                     m, v = moment[k]
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
