@@ -132,6 +132,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     tree = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
     importance = 1 - F.col("logs") / (F.col("pages") * F.log("pages"))
     frame = tree.where((F.col("pages") >= MIN_PAGES) & (importance < MIN_IMPORTANCE)).groupBy("host").agg(F.collect_list("path").alias("frame"))
+    frame = stored(frame, "site-frames")  # so that Spark knows its size and can split a large host in the join
 
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("frame", b["path"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
