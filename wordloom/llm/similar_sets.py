@@ -197,7 +197,7 @@ def linked_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int, block:
             least = -(-(sizes[a][:, None] + sizes[b][None, :]) * percent // (100 + percent))
             allowed = length[a][:, None] + length[b][None, :] - 2 * least
             if away[b[0]] - away[a[-1]] > allowed.max():
-                break
+                continue  # a later tile may hold smaller sets, which allow more
             together = away[a][:, None] + away[b][None, :]
             linked = together <= allowed
             open_ = ~linked & (np.abs(away[a][:, None] - away[b][None, :]) <= allowed)
