@@ -38,5 +38,14 @@ def test_frame_of_a_site_goes_by_entropy(spark):
     assert got[30].text == got[31].text == "" and got[32].n_chars == 249999
 
 
+def test_copies_of_a_page_and_parts_of_articles_are_no_frame(spark):
+    rows = [(n, "http://a.example/", "<body><p>The only page</p></body>") for n in range(10)]
+    rows += [(n, "http://b.example/", f"<body><p>Story {max(n, 60)}</p></body>") for n in range(20, 70)]
+    rows += [(n, "http://c.example/", f"<body><article><h2>Ingredients</h2><p>Dish {n}</p></article></body>") for n in range(100, 112)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {n: "The only page" for n in range(10)} | {n: f"Story {max(n, 60)}" for n in range(20, 70)}
+    assert got == want | {n: f"Ingredients\nDish {n}" for n in range(100, 112)}
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -2,7 +2,8 @@
 
 The elements of all pages of one host are merged into a tree of paths.  Where the
 pages of a host say nearly the same under a path, the entropy of its content is low
-and the branch is part of the site's frame; it is removed from each page.  Elements
+and the branch is part of the site's frame; it is removed from each page.  Copies of a
+page count once, and what stands in an article is never part of the frame.  Elements
 whose tag or class says that they aren't content are left out from the start.
 """
 
@@ -126,9 +127,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     read = stored(read.mapInArrow(_read_pages, "page_id long, url string, host string, blocks array<struct<path: string, text: string>>"), "page-blocks")
 
     # The content of a branch on one page is all that the page has under its path.
-    branches = read.select("host", "blocks", F.explode(F.array_distinct("blocks.path")).alias("path"))
+    outside = F.filter(F.array_distinct("blocks.path"), lambda path: ~F.array_contains(F.split(path, "/"), "article"))
+    branches = read.select("host", "blocks", F.xxhash64("blocks").alias("page"), F.explode(outside).alias("path"))
     content = F.xxhash64(F.filter("blocks", lambda b: b["path"] == F.col("path"))["text"])
-    same = branches.groupBy("host", "path", content.alias("content")).agg(F.count("*").alias("n"))
+    distinct = branches.select("host", "path", content.alias("content"), "page").distinct()
+    same = distinct.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
     tree = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
     importance = 1 - F.col("logs") / (F.col("pages") * F.log("pages"))
     frame = tree.where((F.col("pages") >= MIN_PAGES) & (importance < MIN_IMPORTANCE)).groupBy("host").agg(F.collect_list("path").alias("frame"))
