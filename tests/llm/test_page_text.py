@@ -25,6 +25,13 @@ def test_blocks():
     assert texts("<nav>menu</nav><div>Body</div><div class='related posts'>no</div>") == ["Body"]
 
 
+def test_names_made_from_titles_keep_their_text():
+    page = "<article><h2 id='related-work'>Related work</h2><section id='social-history'><p>History</p></section><section id='notice'><p>Notice</p></section>{}</article>"
+    kept = ["Related work", "History", "Notice"]
+    assert texts(page.format("<div class='banner-making'>Banners</div>")) == [*kept, "Banners"]
+    assert texts(page.format("<div id='comments'>Reader</div><div class='x share'>Send</div>")) == kept
+
+
 def test_frame_of_a_site_goes_by_entropy(spark):
     page = "<body><div><p>Welcome to our site</p></div><section><p>Story {n} of the day</p></section></body>"
     rows = [(n, f"http://a.example/{n}", page.format(n=n)) for n in range(12)]

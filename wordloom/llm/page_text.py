@@ -24,7 +24,7 @@ MIN_IMPORTANCE = 0.3
 """Least entropy of a branch's content, as a share of the largest possible."""
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 RAW = frozenset("script style template noscript textarea title iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -38,6 +38,11 @@ FRAME_NAMES = frozenset(
     " nav navbar navigation newsletter notice notices pager pagination popup promo promoted related respond share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+"""Words in the names of frame elements outside the main text."""
+INNER_FRAMES = frozenset("ad ads advert advertisement adverts comments comments-area disqus_thread navigation share share-buttons sharing sidebar".split())
+"""Whole names of frame elements inside the main text, where other names go by its subject."""
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+"""Elements whose ids are often made from their titles."""
 
 
 def _is_frame(tag: str, attributes: str, inside: bool) -> bool:
@@ -45,8 +50,11 @@ def _is_frame(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if tag in ("html", "body", "main") or not attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-    return not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    found = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in ATTRIBUTE.findall(attributes)]
+    if inside:
+        return any(not INNER_FRAMES.isdisjoint(names.split()) for kind, names in found if kind != "id" or tag not in TITLED)
+    names = " ".join(names for _, names in found)
+    return not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
