@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.documents import with_ids
 from wordloom.llm.graph import stored
 from wordloom.llm.key_filter import repeated_keys
 from wordloom.llm.packed import pack, unpack
@@ -216,13 +217,14 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers).
 
     ``tokenizer`` is the path of a byte-level BPE file.  ``docs`` has an integer
-    ``doc_id``, not null, and ``text``; null texts count as empty and have no ids.
+    ``doc_id`` and ``text``; null texts count as empty and have no ids.
     Rows that repeat a ``doc_id`` must have the same text and give one row
-    together.  Other columns are ignored.
+    together; null ids are replaced as in :func:`~wordloom.llm.documents.with_ids`.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = with_ids(docs.select("doc_id", "text"))
     repeated = spark.sparkContext.broadcast(repeated_keys(texts, _batch_keys))
     alone = texts.mapInArrow(_encode_alone(content, repeated), "doc_id long, ids binary")
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.documents import with_ids
 from wordloom.llm.key_filter import repeated_keys
 from wordloom.llm.packed import merged, pack, part_count, range_blocks, unpack
 from wordloom.llm.similar_sets import _by_doc
@@ -161,12 +162,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
 
     A word goes if a window of ``length`` consecutive words around it also starts
     in a document with a smaller ``doc_id``; windows are judged on the input.
-    Repeats inside one document stay.  ``docs`` needs a unique, non-null integer
-    ``doc_id`` and a ``text`` (null counts as empty).  All columns return, and
+    Repeats inside one document stay, also if its row is repeated.  ``docs`` has an
+    integer ``doc_id`` (null ids are replaced as in
+    :func:`~wordloom.llm.documents.with_ids`) and a ``text`` (null counts as empty).  All columns return, and
     ``kept_text`` (the remaining words, joined by one space), ``n_words`` (of the
     input) and ``n_removed`` are added, replacing columns of these names.
     """
-    docs = docs.drop("kept_text", "n_words", "n_removed", "starts")
+    docs = with_ids(docs.drop("kept_text", "n_words", "n_removed", "starts"))
     spark = docs.sparkSession
     parts = part_count(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")

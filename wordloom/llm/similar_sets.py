@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.documents import single_rows
 from wordloom.llm.graph import components, stored
 from wordloom.llm.packed import merged, pack, part_count, range_blocks, unpack
 from wordloom.llm.textwords import mix, sequence_hashes, text_slices
@@ -270,15 +271,16 @@ def _link_family(percent: int):
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link all documents whose sets of word n-grams are at least ``percent`` % similar.
 
-    ``docs`` has a unique, non-null integer ``doc_id`` and a ``text``; other
-    columns are ignored.  Returns one row per document: ``doc_id``,
+    ``docs`` has an integer ``doc_id`` and a ``text``; other columns are ignored.
+    Repeated rows count once, and null ids are replaced as in
+    :func:`~wordloom.llm.documents.with_ids`.  Returns one row per document: ``doc_id``,
     ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id``
     reachable over links, itself included) and ``n_links``.  Texts that are
     null, empty or only white space have an empty set and no links.  Equal texts
     are always linked.  A-Z counts as a-z.
     """
     parts = part_count(docs.sparkSession)
-    sent = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_send(words, parts), "part int, ids binary, data binary")
+    sent = single_rows(docs.select("doc_id", "text")).select("doc_id", "text").mapInArrow(_send(words, parts), "part int, ids binary, data binary")
     shared = sent.groupBy("part").applyInArrow(_find_shared(parts), "doc_part int, is_size boolean, data binary")
     sets = shared.groupBy("doc_part").applyInArrow(_collect_sets(percent), "doc_id long, n long, digest long, prefix array<long>, shared binary")
     sets = stored(sets, "ngram-sets")

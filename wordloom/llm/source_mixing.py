@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordloom.llm.documents import single_rows
 from wordloom.llm.graph import stored
 from wordloom.sources import read_table
 
@@ -59,7 +60,8 @@ def temperature(shares: DataFrame, entropy: float | None = None, max_repeats: fl
 def mix_sources(docs: DataFrame, seed: int = 0, budget: float | None = None, **limit: float) -> DataFrame:
     """Which documents to take, and how often, so that sources reach their weights.
 
-    ``docs`` has ``doc_id`` (unique, not null), ``source`` and ``text``.  Returns a
+    ``docs`` has ``doc_id``, ``source`` and ``text``.  Repeated rows count once, and null
+    ids are replaced as in :func:`~wordloom.llm.documents.with_ids`.  Returns a
     row for every time a document is taken: ``doc_id``, ``source``, ``n_tokens``
     (its words), ``weight`` (of its source), ``pass`` (from 0) and ``mix_order``
     (sorting by it shuffles the mix).  ``budget`` is the mix's number of tokens; by
@@ -69,7 +71,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, budget: float | None = None, **l
     Documents without words are taken in every full pass, at least once by default.
     """
     n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
-    rows = stored(docs.select("doc_id", "source", n_tokens.alias("n_tokens"), F.xxhash64("doc_id", F.lit(seed)).alias("place")), "document-sizes")
+    rows = stored(single_rows(docs.select("doc_id", "source", "text")).select("doc_id", "source", n_tokens.alias("n_tokens"), F.xxhash64("doc_id", F.lit(seed)).alias("place")), "document-sizes")
     rows = rows.withColumn("key", F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name")))
     sources = stored(rows.groupBy("key").agg(F.sum("n_tokens").alias("tokens")), "source-sizes")
     total = sources.agg(F.sum("tokens")).first()[0] or 1

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.documents import single_rows
 from wordloom.llm.graph import stored
 from wordloom.sources import read_table
 
@@ -109,7 +110,8 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Basic counts, distances from the language and a verdict for every document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``.  Returns ``doc_id``,
+    ``docs`` has ``doc_id``, ``text`` and ``lang``.  Repeated rows count once, and null
+    ids are replaced as in :func:`~wordloom.llm.documents.with_ids`.  Returns ``doc_id``,
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (characters of
     ``#*$%&|<>``), ``n_dup_lines`` (lines equal to an earlier one),
     ``n_repeat_words`` (words in windows of eight that stand in the text twice),
@@ -117,7 +119,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     over 30 % repeated) and ``kept``.  A null text has no words.  A null or unknown
     language has its own reference for characters and none for words.
     """
-    counts = stored(with_counts(docs.select("doc_id", "text", "lang")), "text-histograms")
+    counts = stored(with_counts(single_rows(docs.select("doc_id", "text", "lang"))), "text-histograms")
     judged = F.col("n_words") >= MIN_WORDS
     sizes = {"characters": 4, "vocabulary": 1 + max(map(len, COMMON_WORDS.values()))}
     shares = counts.select("*", *(_shares(F.col(c)).alias(f"{c}_shares") for c in sizes)).withColumn("lang", F.coalesce("lang", F.lit("")))
