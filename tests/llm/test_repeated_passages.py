@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.brute_words import words
-from wordloom.llm.repeated_passages import candidate_windows, remove_repeated_passages
+from wordloom.llm.repeated_passages import candidate_windows, cut_words, remove_repeated_passages
 from wordloom.llm.textwords import sequence_hashes, text_slices
 
 
@@ -76,3 +76,14 @@ def test_symbols_never_hide_a_repeated_window():
             found.append(set(sequence_hashes(w.hashes(), 13)[at].tolist()))
         ((_, _, w),) = text_slices(pa.record_batch({"text": [" ".join(shared)]}), "text")
         assert sequence_hashes(w.hashes(), 13)[0] in found[0] & found[1]
+
+
+def test_kept_text_may_keep_its_white_space(spark):
+    rows = made_up_rows()
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), white_space=True)
+    want, whole = expected(rows, 13), dict(rows)
+    for r in found.collect():
+        assert " ".join(words(r.kept_text)) == want[r.doc_id][0]
+        assert r.n_removed or r.kept_text == (whole[r.doc_id] or "")
+    cut = cut_words(b" a  b\nc\td ", np.array([True, False, True, False]))
+    assert cut == b" a  c\t"

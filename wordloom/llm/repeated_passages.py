@@ -15,10 +15,13 @@ compared in full.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wordloom.llm.documents import with_ids
 from wordloom.llm.key_filter import repeated_keys
@@ -131,33 +134,49 @@ def _per_doc(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(doc[first]), pa.array([pack(np.diff(start[a:b], prepend=np.uint32(0))) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], schema=_MARKS)
 
 
-def _remove(length: int):
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def cut_words(text: bytes, kept: np.ndarray) -> bytes:
+    """``text`` without the words that aren't ``kept`` and the white space after them."""
+    starts = np.array([m.start() for m in _WORD.finditer(text)] + [len(text)])
+    edges = np.flatnonzero(np.diff(kept, prepend=True, append=True))  # cuts begin and end in turn
+    places = [0, *starts[edges].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(places[::2], places[1::2], strict=True))
+
+
+def _remove(length: int, marks: str, white_space: bool):
     def run(batches):
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = (text.as_py() or "").encode().split()
+            for text, starts in zip(batch.column("text"), batch.column(marks), strict=True):
+                raw = (text.as_py() or "").encode()
+                words = raw.split()
                 counts.append(len(words))
+                kept = None
                 if starts.is_valid:
                     edge = np.zeros(len(words) + 1, np.int64)
                     (start,) = unpack(starts.as_py(), np.uint32)
                     start = np.cumsum(start, dtype=np.int64)
                     np.add.at(edge, start, 1)
                     np.add.at(edge, start + length, -1)
-                    kept = np.flatnonzero(np.cumsum(edge[:-1]) == 0)
-                    words = [words[k] for k in kept.tolist()]
+                    kept = np.cumsum(edge[:-1]) == 0
+                    words = [words[k] for k in np.flatnonzero(kept).tolist()]
                 removed.append(counts[-1] - len(words))
-                texts.append(b" ".join(words).decode())
+                if white_space:
+                    texts.append((raw if kept is None else cut_words(raw, kept)).decode())
+                else:
+                    texts.append(b" ".join(words).decode())
             names = batch.schema.names
-            rest = [batch.column(i) for i, c in enumerate(names) if c != "starts"]
-            fields = [f for f in batch.schema if f.name != "starts"]
+            rest = [batch.column(i) for i, c in enumerate(names) if c != marks]
+            fields = [f for f in batch.schema if f.name != marks]
             new = [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.record_batch([*rest, *new], schema=pa.schema([*fields, ("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 13, white_space: bool = False) -> DataFrame:
     """Find each document's words that stand in a passage of an earlier document.
 
     A word goes if a window of ``length`` consecutive words around it also starts
@@ -165,10 +184,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     Repeats inside one document stay, also if its row is repeated.  ``docs`` has an
     integer ``doc_id`` (null ids are replaced as in
     :func:`~wordloom.llm.documents.with_ids`) and a ``text`` (null counts as empty).  All columns return, and
-    ``kept_text`` (the remaining words, joined by one space), ``n_words`` (of the
-    input) and ``n_removed`` are added, replacing columns of these names.
+    ``kept_text`` (the remaining words, joined by one space, or with ``white_space`` parted
+    as in the text), ``n_words`` (of the input) and ``n_removed`` are added, replacing
+    columns of these names.
     """
-    docs = with_ids(docs.drop("kept_text", "n_words", "n_removed", "starts"))
+    docs = with_ids(docs.drop("kept_text", "n_words", "n_removed"))
     spark = docs.sparkSession
     parts = part_count(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -181,9 +201,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     sent = texts.mapInArrow(_send(length, parts, repeated), "part int, ids binary, data binary")
     later = sent.groupBy("part").applyInArrow(_later(parts), "part int, data binary")
     marks = later.groupBy("part").applyInArrow(_per_doc, "doc_id long, starts binary")
-    joined = docs.join(marks, "doc_id", "left").select(*docs.columns, "starts")
-    added = "kept_text string, n_words long, n_removed long"
-    return joined.mapInArrow(_remove(length), ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), added]))
+    name = "starts"
+    while name in docs.columns:
+        name += "_"
+    joined = docs.join(marks.withColumnRenamed("starts", name), "doc_id", "left").select(*(f"`{c}`" for c in docs.columns), name)
+    added = [StructField("kept_text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]
+    return joined.mapInArrow(_remove(length, name, white_space), StructType([*docs.schema.fields, *added]))
 
 
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ from wordloom.sources import read_table
 FAMILY_BLOCK = 8192
 """Sets compared in one task; larger families are split into pairs of blocks."""
 TILE = 1024
+SEND_BYTES = 1 << 22
+"""Text whose n-grams a task holds at once."""
 
 _LOW = np.uint64(16)
 _ROW = np.uint64(0xFFFF)
@@ -85,13 +88,22 @@ _FOUND = pa.schema([("doc_part", pa.int32()), ("is_size", pa.bool_()), ("data",
 _SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("prefix", pa.list_(pa.int64())), ("shared", pa.binary())])
 
 
+def _bounded(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Slices of at most 65,536 rows and ``SEND_BYTES`` of text, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at, before = 0, 0
+    while at < batch.num_rows:
+        stop = min(at + (1 << 16), max(at + 1, int(np.searchsorted(ends, before + SEND_BYTES, side="right"))))
+        yield batch.slice(at, stop - at)
+        at, before = stop, int(ends[min(stop, len(ends)) - 1])
+
+
 def _send(words: int, parts: int):
     """Task: n-grams by key range, and set sizes (negative part) by document."""
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 1 << 16):
-                batch = whole.slice(at, 1 << 16)
+            for batch in _bounded(whole, "text"):
                 ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 keys = ngram_sets(batch, "text", words)
                 sizes = np.bincount((keys & _ROW).astype(np.int64), minlength=len(ids))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wordloom.llm.textwords import Words, text_slices
 from wordloom.sources import read_table
@@ -220,7 +221,7 @@ def score_texts(docs: DataFrame, net: GatedNetwork) -> DataFrame:
                 score[first + text[best]] = _sigmoid(values[best].astype(np.float64))
             yield batch.append_column("score", pa.array(score))
 
-    return docs.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "score double"]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
 def held_out() -> F.Column:
