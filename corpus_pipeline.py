@@ -17,11 +17,20 @@ from wordloom.llm.graph import stored
 from wordloom.sources import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all else in one column, so that no name clashes with a result's."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels table, accepts."""
     docs = single_rows(docs)
     net = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_texts(docs, net).where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    return _unpacked(toxicity.score_texts(_packed(docs), net).where(F.col("score") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,11 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has; other texts stay as they are."""
+    """All documents, without passages that an earlier one has; the rest of a text keeps its lines."""
     docs = single_rows(docs)
-    found = repeated_passages.remove_repeated_passages(docs)
+    found = repeated_passages.remove_repeated_passages(_packed(docs), white_space=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return _unpacked(found.withColumn("text", text), docs.columns).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
