@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.plans.classify import train_and_save, training_posts
 from wordloom.runtime import scratch_path
 from wordloom.sources import read_table
-from wordloom.streaming import jobs
+from wordloom.streaming import hashtags, jobs
 
 RELEASE_SCHEMA = "path string, modified_at timestamp, length long, content binary"
 
@@ -71,3 +71,9 @@ def stream_hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFr
     """Scoring requests per UTC hour of sending and channel."""
     source = table_files(tables_dir, "score_requests")
     return jobs.read_hourly_counts(spark, _run(spark, "stream-hourly-requests", lambda *to: jobs.stream_hourly_request_counts(spark, source, *to)))
+
+
+def stream_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hashtags in most posts of each week."""
+    source = table_files(tables_dir, "sentiment_posts")
+    return hashtags.read_top_hashtags(spark, _run(spark, "stream-hashtags", lambda *to: hashtags.stream_top_hashtags(spark, source, *to)))

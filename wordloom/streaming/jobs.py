@@ -48,7 +48,7 @@ def utc_hour_start(ts: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str, output_mode: str = "append"):
+def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str, output_mode: str = "append"):
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
@@ -127,7 +127,7 @@ def count_streamed_words(
         named = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("query", F.lit(checkpoint))
         sinks.append_batch(named, table_root, batch_id, checkpoint)
 
-    return _run(counts, sink, checkpoint, available_now, interval, output_mode="update")
+    return run_stream(counts, sink, checkpoint, available_now, interval, output_mode="update")
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -170,7 +170,7 @@ def stream_score_requests(
         finally:
             batch.unpersist()
 
-    return _run(requests, sink, checkpoint, available_now, interval)
+    return run_stream(requests, sink, checkpoint, available_now, interval)
 
 
 def read_scored_requests(spark: SparkSession, out_root: str) -> DataFrame:
@@ -206,7 +206,7 @@ def stream_posts_to_table(
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, table_root, batch_id, checkpoint)
 
-    return _run(posts, sink, checkpoint, available_now, interval)
+    return run_stream(posts, sink, checkpoint, available_now, interval)
 
 
 def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -247,7 +247,7 @@ def stream_daily_label_counts(
         )
         sinks.add_into(counts, table_root, batch_id, ["day"], ["positives", "negatives", "total"], checkpoint)
 
-    return _run(posts, sink, checkpoint, available_now, interval)
+    return run_stream(posts, sink, checkpoint, available_now, interval)
 
 
 def read_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -280,7 +280,7 @@ def stream_hourly_request_counts(
         )
         sinks.add_into(counts, table_root, batch_id, ["hour_start", "channel"], ["requests"], checkpoint)
 
-    return _run(requests, sink, checkpoint, available_now, interval)
+    return run_stream(requests, sink, checkpoint, available_now, interval)
 
 
 def read_hourly_counts(spark: SparkSession, table_root: str) -> DataFrame:

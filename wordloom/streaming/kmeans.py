@@ -24,7 +24,7 @@ from wordloom.operators import kmeans as KM
 from wordloom.operators.points import parse_point_lines
 from wordloom.runtime import latest_committed, write_version
 from wordloom.streaming import sinks
-from wordloom.streaming.jobs import _run, parquet_stream
+from wordloom.streaming.jobs import run_stream, parquet_stream
 
 POINT_LINE_SCHEMA = "file_name string, line_no long, value string"
 STATE_SCHEMA = "cluster int, centre array<double>, weight double"
@@ -95,7 +95,7 @@ def stream_kmeans_points(
         rows = [(i, c, w) for i, (c, w) in enumerate(new_state)]
         write_version(spark.createDataFrame(rows, STATE_SCHEMA), state_root, number=number, tag=tag)
 
-    return _run(lines, sink, checkpoint, available_now, interval)
+    return run_stream(lines, sink, checkpoint, available_now, interval)
 
 
 def read_centres(spark: SparkSession, state_root: str) -> DataFrame:
