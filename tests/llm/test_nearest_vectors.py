@@ -62,3 +62,44 @@ def test_few_or_no_vectors(spark):
     assert nearest(spark.createDataFrame([], kind), spark.createDataFrame([], kind)).count() == 0
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], kind)
     assert [v for v, _ in grouped(nearest(df.where("vec_id = 0"), df))[0]] == [2, 1]
+
+
+def test_rows_without_id_and_other_lengths(spark):
+    """Made-up vectors: the two odd ones take no part, wherever they are read."""
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    odd = [(None, rows[0][1]), (70, [1.0, 2.0]), (71, [1.0] * 9), rows[7]]
+    df = spark.createDataFrame(odd + rows, "vec_id long, embedding array<double>").repartition(7)
+    want = brute(list(range(60)), np.array([v for _, v in rows]), range(0, 60, 10))
+    got = grouped(nearest(df.where("vec_id % 10 = 0"), df))
+    assert {q: [v for v, _ in found] for q, found in got.items()} == {q: [v for v, _ in found] for q, found in want.items()}
+
+
+def groups(count: int, size: int, width: int = 48) -> np.ndarray:
+    """Made-up vectors in well separated groups."""
+    rng = np.random.default_rng(count)
+    return np.repeat(rng.normal(size=(count, width)), size, axis=0) + 0.25 * rng.normal(size=(count * size, width))
+
+
+def test_recall_where_most_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "PER_LIST", 60)
+    vectors = groups(120, 50)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = nearest_vectors.CentroidGraph(unit, 100)
+    searched, _ = nearest_vectors.lists_to_search(graph, unit[::50], np.full(100, 60), 5)
+    assert len(searched) < 0.2 * 100 * 120
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = grouped(nearest(df.where("vec_id % 50 = 0"), df))
+    want = brute(list(range(6000)), vectors, range(0, 6000, 50))
+    assert all(len(found) == 5 for found in got.values()) and got.keys() == want.keys()
+    assert sum(len({v for v, _ in got[q]} & {v for v, _ in want[q]}) for q in want) >= 0.95 * 5 * len(want)
+
+
+def test_small_lists_send_a_query_further():
+    """A query equal to the centre of a list of two vectors also searches the next lists."""
+    unit = groups(40, 20)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    graph = nearest_vectors.CentroidGraph(unit, 40)
+    sizes = np.where(np.arange(40) % 2, 2, 30)
+    rows, lists = nearest_vectors.lists_to_search(graph, graph.centroids.astype(float), sizes, 5)
+    assert (np.bincount(rows, weights=sizes[lists]) >= 12).all()
