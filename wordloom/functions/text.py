@@ -101,11 +101,6 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
-def words_of_lines(lines: Column | str) -> Column:
-    """Per-line word arrays of an array of lines."""
-    return F.transform(_col(lines), lambda ln: split_on_space(ln))
-
-
 def count_words_in_lines(lines: Column | str) -> Column:
     """Number of single-space words over an array of lines, within the row."""
     return F.aggregate(

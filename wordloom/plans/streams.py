@@ -21,8 +21,8 @@ RELEASE_SCHEMA = "path string, modified_at timestamp, length long, content binar
 
 
 def table_files(tables_dir: str, name: str) -> str:
-    """Path pattern of a table's files; streams read one file or a folder of them by it."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+    """Path pattern of a table alone; streams read one file or a folder of them by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _run(spark: SparkSession, label: str, job: Callable[[str, str], object]) -> str:
