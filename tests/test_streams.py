@@ -90,7 +90,7 @@ def test_stream_scoring_equals_batch_scoring(spark, tables):
     assert set(got) == set(want)
     for k, r in got.items():
         assert abs(r.probability - want[k].probability) <= 1e-9 and r.prediction == want[k].prediction
-    quarantined = sinks.read_batches(spark, f"{base}/q", "request_id long, sent_at timestamp, channel string").count()
+    quarantined = sinks.read_appended(spark, f"{base}/q", "request_id long, sent_at timestamp, channel string").count()
     assert quarantined == reqs.where("text is null").count()
 
 

@@ -34,10 +34,6 @@ def test_replayed_batches_are_skipped(spark, tmp_path):
     sinks.add_into(one, root, 1, ["word"], ["count"])  # replay of batch 1
     got = {r.word: r["count"] for r in sinks.read_totals(spark, root, "word string, count long").collect()}
     assert got == {"a": 2, "b": 4}
-    out = str(tmp_path / "rows")
-    sinks.append_batch(one, out, 0)
-    sinks.append_batch(one, out, 0)
-    assert sinks.read_batches(spark, out, "word string, count long").count() == 2
 
 
 def test_model_saves_are_versions(spark, tmp_path):

@@ -77,6 +77,13 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """The folders directly below ``root`` whose names start with ``prefix``, by name."""
+    fs, p = _fs_path(spark, root)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(st.getPath().toString() for st in found if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """(URI, modification time in ms) of the zero-byte files below ``folder``.
 

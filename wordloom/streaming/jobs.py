@@ -1,8 +1,8 @@
 """Structured Streaming jobs: running counts, scoring, exactly-once tables.
 
 Each job reads its source as a stream of files, keeps progress in a
-checkpoint folder, and writes through an idempotent ``foreachBatch`` sink
-(see ``sinks``).  Run it with ``available_now=True`` to process whatever has
+checkpoint folder, and stores every batch once: appended rows with Spark's file
+sink, running totals with ``foreachBatch`` (see ``sinks``).  Run it with ``available_now=True`` to process whatever has
 arrived and stop; starting it again with the same checkpoint resumes after
 the last committed batch, so files and rows are neither lost nor counted
 twice.
@@ -48,12 +48,8 @@ def utc_hour_start(ts: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str, output_mode: str = "append"):
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+def _start(writer, checkpoint: str, available_now: bool, interval: str):
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
@@ -61,6 +57,17 @@ def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool, in
     return query
 
 
+def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str):
+    """Start a query that hands each micro-batch to ``sink``."""
+    return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
+
+
+def append_stream(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool, interval: str):
+    """Start a query that appends its rows to the table at ``table_root``."""
+    writer = stream.writeStream.format("parquet").option("path", sinks.query_folder(table_root, checkpoint))
+    return _start(writer, checkpoint, available_now, interval)
+
+
 def dedupe_stream(df: DataFrame, key: str, event_time: str | None = None, lateness: str | None = None) -> DataFrame:
     """Drop redelivered rows of a stream, keeping the first row per ``key``."""
     if event_time and lateness:
@@ -114,27 +121,20 @@ def count_streamed_words(
 ):
     """Keep case-sensitive word counts of a stream of files with their bytes in ``content``.
 
-    The running count of every word lives in Spark's state store (checkpointed with
-    the query), and each micro-batch appends only the words whose counts changed, with
-    their new totals; ``read_word_counts`` takes each word's latest total.  So a batch
-    writes in proportion to what arrived, not to the whole vocabulary.
+    Each micro-batch is counted by itself and added to the stored totals.
     """
-    counts = lines_to_words(files, split_lines(decode_utf8("content"))).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("query", F.lit(checkpoint))
-        sinks.append_batch(named, table_root, batch_id, checkpoint)
+        words = lines_to_words(batch, split_lines(decode_utf8("content")))
+        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        sinks.add_into(counts, table_root, batch_id, ["word"], ["count"], checkpoint)
 
-    return run_stream(counts, sink, checkpoint, available_now, interval, output_mode="update")
+    return run_stream(files, sink, checkpoint, available_now, interval)
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """word, count: each word's total from the latest batch that changed it, over all queries."""
-    changes = sinks.read_batches(spark, table_root, "word string, count long, batch_id long, query string")
-    latest = changes.groupBy("query", "word").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.groupBy("word").agg(F.sum("count").alias("count"))
+    """word, count over all files counted so far."""
+    return sinks.read_totals(spark, table_root, "word string, count long")
 
 
 # --------------------------------------------------------------- scoring
@@ -153,28 +153,24 @@ def stream_score_requests(
 ):
     """Score each distinct request once with a saved fitted workflow.
 
-    The model is loaded once and shipped with each batch's ``transform``.
-    Requests without text go to the quarantine; redelivered request ids are
-    dropped by streaming deduplication on ``request_id``.
+    The model is loaded once and is part of the stream's plan.  Requests without text
+    go to the quarantine by a query of their own, which reads no texts.  Redelivered
+    request ids are dropped by streaming deduplication on ``request_id``.  Returns both
+    queries.
     """
     model = CL.load_classifier(model_path)
-    requests = dedupe_stream(parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger), "request_id")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            unusable = batch.where(F.col("text").isNull()).select("request_id", "sent_at", "channel")
-            sinks.append_batch(unusable, quarantine_root, batch_id, checkpoint)
-            scored = CL.score(model, batch.where(F.col("text").isNotNull()), ["request_id", "sent_at"])
-            sinks.append_batch(scored, out_root, batch_id, checkpoint)
-        finally:
-            batch.unpersist()
-
-    return run_stream(requests, sink, checkpoint, available_now, interval)
+    requests = parquet_stream(spark, source, REQUEST_SCHEMA, files_per_trigger)
+    with_text = dedupe_stream(requests.where(F.col("text").isNotNull()), "request_id")
+    without = dedupe_stream(requests.where(F.col("text").isNull()).select("request_id", "sent_at", "channel"), "request_id")
+    scored = CL.score(model, with_text, ["request_id", "sent_at"])
+    return (
+        append_stream(scored, out_root, f"{checkpoint}/scored", available_now, interval),
+        append_stream(without, quarantine_root, f"{checkpoint}/without-text", available_now, interval),
+    )
 
 
 def read_scored_requests(spark: SparkSession, out_root: str) -> DataFrame:
-    return sinks.read_batches(
+    return sinks.read_appended(
         spark, out_root, "request_id long, sent_at timestamp, probability double, prediction double"
     )
 
@@ -202,15 +198,11 @@ def stream_posts_to_table(
         parquet_stream(spark, source, POST_SCHEMA, files_per_trigger),
         "post_id", "ingested_at", late_delivery,
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table_root, batch_id, checkpoint)
-
-    return run_stream(posts, sink, checkpoint, available_now, interval)
+    return append_stream(posts, table_root, checkpoint, available_now, interval)
 
 
 def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_batches(spark, table_root, POST_SCHEMA)
+    return sinks.read_appended(spark, table_root, POST_SCHEMA)
 
 
 def stream_daily_label_counts(

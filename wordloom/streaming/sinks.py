@@ -1,11 +1,14 @@
-"""Idempotent sinks for ``foreachBatch``.
-
-Structured Streaming replays a micro-batch after a failure with the same
-batch id.  Every call here writes a committed version folder (see
-``runtime.write_version``) whose tag names the query, by its checkpoint folder,
-and the batch.  A replay consumes its batch like any other, which Spark's state
-stores rely on, and writes a further version with the same tag; readers take one
-version for each tag.  Nothing is overwritten or deleted.
+"""Where streams keep their results.
+
+Rows that a stream appends go through Spark's own Parquet file sink, which lists each
+micro-batch's files in its log once, however often the batch is run.  Every query has a
+folder of its own below the table's, since the sink's log belongs to one query.
+
+Running totals are written by ``foreachBatch``.  Structured Streaming replays a
+micro-batch after a failure with the same batch id, so each batch writes a committed
+version folder (see ``runtime.write_version``) whose tag names the query, by its
+checkpoint folder, and the batch.  A replay starts again from the totals before its
+batch.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.runtime import committed_versions, latest_committed, write_version
+from wordloom.runtime import committed_versions, folders, latest_committed, write_version
 
 TAG_LENGTH = 16
 
@@ -36,20 +39,17 @@ def version_number(spark: SparkSession, root: str, tag: str) -> int:
     return own[0] if own else versions[-1][0] + 1 if versions else 0
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, query: str = "") -> None:
-    """Store one micro-batch's rows."""
-    tag = batch_tag(query, batch_id)
-    write_version(df, root, number=version_number(df.sparkSession, root, tag), tag=tag)
+def query_folder(root: str, query: str) -> str:
+    """Folder below ``root`` for the rows of the query with the checkpoint ``query``."""
+    return f"{root.rstrip('/')}/rows-{hashlib.sha256(query.encode()).hexdigest()[:TAG_LENGTH]}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows appended so far, each batch once."""
-    per_batch: dict[str, str] = {}
-    for _, path in committed_versions(spark, root):
-        per_batch.setdefault(_tag_of(path), path)
-    if not per_batch:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*per_batch.values())
+def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that streams have appended to the table at ``root``."""
+    rows = spark.createDataFrame([], schema)
+    for folder in folders(spark, root, "rows-"):
+        rows = rows.unionByName(spark.read.schema(schema).parquet(folder))
+    return rows
 
 
 def add_into(counts: DataFrame, root: str, batch_id: int, keys: list[str], values: list[str], query: str = "") -> None:
