@@ -48,6 +48,16 @@ def test_folder_word_count_matches_brute_force(spark, tmp_path):
     assert any(n.startswith("b b+c%") for n in names)
 
 
+def test_empty_files_below_a_folder(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    assert read_file_folder(spark, str(tmp_path)).count() == 0
+    for name, data in {"full.txt": b"x", "no thing+%20.txt": b"", "sub dir/none,": b"", "_skipped": b"", "sub dir/.skipped": b""}.items():
+        _write(folder, name, data)
+    rows = read_file_folder(spark, folder).where("length = 0").collect()
+    assert {r.path.split("/in/")[1] for r in rows} == {"no thing+%20.txt", "sub dir/none,"}
+    assert all(bytes(r.content) == b"" and r.modified_at for r in rows)
+
+
 def test_point_file_clustering(spark, tmp_path):
     folder = str(tmp_path / "pts")
     _write(folder, "points.txt", b"1 1 0\n1 3 0\n4 2 3\n20 20 10\n22 20 10\n21 23 13\n")

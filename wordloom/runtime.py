@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -87,14 +88,23 @@ def folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
 def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """(URI, modification time in ms) of the zero-byte files below ``folder``.
 
-    Names that Spark's readers skip, starting with ``_`` or ``.``, are left out.
+    Spark's readers list these files but have no rows for them.  The names of all files
+    come in one call and are compared in a join; only the empty ones are asked for their
+    time.  Names that the readers skip, starting with ``_`` or ``.``, are left out.
     """
-    fs, p = _fs_path(spark, folder)
-    found, files = [], fs.listFiles(p, True)
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0 and status.getPath().getName()[0] not in "_.":
-            found.append((status.getPath().toString(), status.getModificationTime()))
+    jvm = spark.sparkContext._jvm
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    names = jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    if not names:
+        return []
+    listed = spark.createDataFrame([(name,) for name in names.split("\n")], "name string")
+    key = F.regexp_replace("name", "^file:/+", "file:/")
+    full = files.select(F.col("_metadata.file_path").alias("name")).select(key.alias("key"))
+    found = []
+    for row in listed.withColumn("key", key).join(full, "key", "left_anti").sort("name").toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.name))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append((status.getPath().toString(), status.getModificationTime()))
     return found
 
 
