@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from wordloom.llm.page_text import main_text, page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body class="no-sidebar">
@@ -32,6 +36,35 @@ def test_names_made_from_titles_keep_their_text():
     assert texts(page.format("<div id='comments'>Reader</div><div class='x share'>Send</div>")) == kept
 
 
+def test_forms_around_a_page_keep_its_text():
+    assert texts("<form id='aspnet'><nav>Menu</nav><h1>Title</h1><p>Body</p><form>Search</form></form>")[:2] == ["Title", "Body"]
+    assert texts("<form><article><p>Body</p><form><h1>Subscribe</h1>Mail</form></article>Log in</form>") == ["Body"]
+    assert texts("<p>Body</p><form><p>Your name</p><button>Send</button></form>") == ["Body"]
+
+
+def test_main_element_and_articles():
+    page = "<body><p>Before</p><main><h1>Headline</h1><p>{}</p><article><p>Teaser</p></article></main><article>Other</article>"
+    assert texts(page.format("A long story of many words")) == ["Headline", "A long story of many words", "Teaser"]
+    assert texts("<main><h1>Headline</h1><p>By me</p><article><p>A long story of many words</p></article></main>") == ["Headline", "A long story of many words"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b=\"<", "<!", "<!--", "</b <", "<div>x", "<p class='x'>y</span>", "<b><article></b>", "<a '=\">", "< =  "])
+def test_damaged_pages_take_linear_time(part):
+    def seconds(n):
+        start = time.process_time()
+        page_blocks("<div><i>" + part * n)
+        return time.process_time() - start
+
+    assert min(seconds(40000) for _ in range(2)) < 12 * min(seconds(10000) for _ in range(3)) + 0.05
+
+
+def test_repeated_parts_of_articles_go_by_entropy(spark):
+    page = "<article class='post'><h2 class='sub'>Ingredients</h2><p>Always the same</p><p>{0}</p><div class='box'><p>Rate this dish</p></div><div class='note'>Note {0}</div></article>"
+    rows = [(n, "http://a.example/", page.format(n)) for n in range(12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Ingredients\nAlways the same\n{n}\nNote {n}" for n in range(12)}
+
+
 def test_frame_of_a_site_goes_by_entropy(spark):
     page = "<body><div><p>Welcome to our site</p></div><section><p>Story {n} of the day</p></section></body>"
     rows = [(n, f"http://a.example/{n}", page.format(n=n)) for n in range(12)]

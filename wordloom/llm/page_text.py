@@ -1,16 +1,22 @@
 """Main text of web pages, with a style tree for every site.
 
-The elements of all pages of one host are merged into a tree of paths.  Where the
-pages of a host say nearly the same under a path, the entropy of its content is low
-and the branch is part of the site's frame; it is removed from each page.  Copies of a
-page count once, and what stands in an article is never part of the frame.  Elements
-whose tag or class says that they aren't content are left out from the start.
+The elements of all pages of one host are merged into a tree of paths, which tell
+elements apart by tag and class.  Where the pages of a host say nearly the same under a
+path, the entropy of its content is low and the branch is part of the site's frame; it
+is removed from each page.  Copies of a page count once.  In an article only elements
+with a class of their own can be part of the frame, since its plain paragraphs are its
+text, and headings never are.  What differs from page to page but isn't the page's text
+(menus, adverts, forms, comments) is told by its tag or class and left out from the start.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import defaultdict
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +25,24 @@ from pyspark.sql import functions as F
 from wordloom.llm.graph import stored
 from wordloom.sources import read_table
 
-MIN_PAGES = 8
+UNSEEN_PAGES = 2
+"""Pages with content of their own that each branch is taken to have besides those seen.
+
+So a few pages that agree by chance don't make a frame."""
 MIN_IMPORTANCE = 0.3
 """Least entropy of a branch's content, as a share of the largest possible."""
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*)>?|[^<]+|<""", re.S
+)
+"""Comment, declaration, tag (ended by the next one if it has no end) or text.
+
+Every match takes all that it has looked at, so damaged pages cost no more than others."""
 ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 RAW = frozenset("script style template noscript textarea title iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NO_CONTENT = frozenset("nav footer aside form button select dialog menu head".split())
+NO_CONTENT = frozenset("nav footer aside button select dialog menu head".split())
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html"
     " li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -41,86 +55,189 @@ FRAME_NAMES = frozenset(
 """Words in the names of frame elements outside the main text."""
 INNER_FRAMES = frozenset("ad ads advert advertisement adverts comments comments-area disqus_thread navigation share share-buttons sharing sidebar".split())
 """Whole names of frame elements inside the main text, where other names go by its subject."""
-TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TITLED = HEADINGS | {"section"}
 """Elements whose ids are often made from their titles."""
 
 
-def _is_frame(tag: str, attributes: str, inside: bool) -> bool:
+class Element(NamedTuple):
+    """An open element with what it has from those around it."""
+
+    tag: str
+    block: str = ""
+    """Tag of the innermost block element."""
+    path: int = 0
+    """Names the tags and classes of the block elements from the root."""
+    frame: bool = False
+    form: int = 0
+    """Number of the form around it, 0 without one."""
+    main: bool = False
+    article: bool = False
+    styled: bool = False
+    """Whether a block between the article and here, inclusive, has a class."""
+
+
+class Block(NamedTuple):
+    path: int | None
+    """Branch of the site's tree, or null if the block can't be part of a frame."""
+    text: str
+
+
+def digest(*parts: object) -> int:
+    """A signed 64-bit name of some values, equal in all tasks."""
+    return int.from_bytes(hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _names(attributes: str) -> list[tuple[str, str]]:
+    """(attribute, value) of an element's class, id and role, in lower case."""
+    return [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in ATTRIBUTE.findall(attributes)]
+
+
+def _is_frame(tag: str, names: list[tuple[str, str]], inside: bool) -> bool:
     if tag in NO_CONTENT or tag == "header" and not inside:
         return True
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main"):
         return False
-    found = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in ATTRIBUTE.findall(attributes)]
     if inside:
-        return any(not INNER_FRAMES.isdisjoint(names.split()) for kind, names in found if kind != "id" or tag not in TITLED)
-    names = " ".join(names for _, names in found)
-    return not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return any(not INNER_FRAMES.isdisjoint(value.split()) for kind, value in names if kind != "id" or tag not in TITLED)
+    return any(not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for _, value in names)
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """(path, text) of the page's text blocks outside frame elements, in page order.
+@lru_cache(1 << 12)
+def _opened(tag: str, attributes: str, around: Element, forms: int) -> Element:
+    """The element that a start tag opens inside ``around``."""
+    names = _names(attributes) if attributes else []
+    inside = around.main or around.article
+    own = around._replace(
+        tag=tag,
+        frame=around.frame or _is_frame(tag, names, inside),
+        form=forms if tag == "form" else around.form,
+        main=around.main or tag == "main",
+        article=around.article or tag == "article",
+    )
+    if tag not in BLOCKS:
+        return own
+    style = " ".join(value for kind, value in names if kind == "class")
+    return own._replace(block=tag, path=digest(around.path, tag, style), styled=around.article and (around.styled or bool(style)))
+
+
+def _main_part(found: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks of the page's main part.
+
+    These are the blocks in articles.  If the page has a main element, only that counts,
+    with its headline; all of it, if articles hold less than half of its text.
+    """
+    main = [b for b in found if b[0].main]
+    articles = [b for b in main or found if b[0].article]
+    if not main:
+        return articles or found
+    if 2 * sum(len(text) for _, text in articles) < sum(len(text) for _, text in main):
+        return main
+    return [b for b in main if b[0].article or b[0].block == "h1"]
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The text blocks of the page's main part outside frame elements, in page order.
 
-    If the page has an article (else a main element), only blocks inside it count.
     White space becomes one space, and character references are decoded.  Elements
-    may lack end tags.
+    may lack end tags.  A form is left out unless it is wrapped around the page's
+    article, main element or headline.
     """
-    stack: list[tuple[str, bool, int]] = []  # tag, part of the frame, how central
-    blocks: list[tuple[str, str, int]] = []
+    stack = [Element("")]
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag's open elements in the stack
+    walls = [0]  # places of the elements that no end tag of an inline element closes
+    found: list[tuple[Element, str]] = []
     text: list[str] = []
+    forms, wrappers = 0, {0}
     at = 0
 
-    def close() -> None:
+    def end_block() -> None:
         if text:
-            found = " ".join(html.unescape("".join(text)).split())
-            if found:
-                blocks.append(("/".join(t for t, _, _ in stack if t in BLOCKS), found, stack[-1][2] if stack else 0))
+            words = " ".join(html.unescape("".join(text)).split())
+            if words:
+                found.append((stack[-1], words))
             text.clear()
 
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[stack.pop().tag].pop()
+            if walls[-1] == len(stack):
+                walls.pop()
+
     while at < len(page):
         token = TOKEN.match(page, at)
         at = token.end()
         ends, tag, attributes = token.groups()
         if tag is None:
-            if page[token.start()] != "<" or token.end() == token.start() + 1:
-                if not (stack and stack[-1][1]):
-                    text.append(token.group())
+            if (page[token.start()] != "<" or token.end() == token.start() + 1) and not stack[-1].frame:
+                text.append(token.group())
             continue
         tag = tag.lower()
         if tag in BLOCKS:
-            close()
+            end_block()
         elif tag == "br":
             text.append(" ")
         if ends:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-                if stack[k][0] in ("article", "main", "body") and tag not in BLOCKS:
-                    break
+            if places[tag] and (tag in BLOCKS or places[tag][-1] > walls[-1]):
+                close(places[tag][-1])
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in BLOCKS:
-                while stack and (stack[-1][0] not in BLOCKS or stack[-1][0] == "p" or stack[-1][0] == tag == "li"):
-                    if stack[-1][0] not in BLOCKS and stack[-1][1]:
-                        break
-                    stack.pop()
-            _, frame, central = stack[-1] if stack else ("", False, 0)
-            central = max(central, {"article": 2, "main": 1}.get(tag, 0))
-            stack.append((tag, frame or _is_frame(tag, attributes, central > 0), central))
-    close()
-    best = max((c for _, _, c in blocks), default=0)
-    return [(path, found) for path, found, central in blocks if central == best]
+                while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag == tag == "li" or stack[-1].tag not in BLOCKS and not stack[-1].frame):
+                    close(len(stack) - 1)
+            around = stack[-1]
+            forms += tag == "form"
+            if tag in ("article", "main", "h1") and not (around.main or around.article):
+                wrappers.add(around.form)
+            if tag in ("article", "main", "body"):
+                walls.append(len(stack))
+            places[tag].append(len(stack))
+            stack.append(_opened(tag, attributes, around, forms))
+    end_block()
+    kept = _main_part([b for b in found if b[0].form in wrappers])
+    fixed = lambda e: (e.main or e.article) and e.block in HEADINGS or e.article and not e.styled
+    return [Block(None if fixed(e) else e.path, words) for e, words in kept]
+
 
+def branches(blocks: list[Block]) -> list[tuple[int, int]]:
+    """(path, name of all text under it) of a page's branches."""
+    texts = defaultdict(list)
+    for path, text in blocks:
+        if path is not None:
+            texts[path].append(text)
+    return [(path, digest(*found)) for path, found in texts.items()]
 
-_BLOCK = pa.struct([("path", pa.string()), ("text", pa.string())])
+
+_READ = pa.schema(
+    [
+        ("page_id", pa.int64()),
+        ("url", pa.string()),
+        ("host", pa.string()),
+        ("page", pa.int64()),
+        ("blocks", pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string())]))),
+        ("branches", pa.list_(pa.struct([("path", pa.int64()), ("content", pa.int64())]))),
+    ]
+)
 
 
 def _read_pages(batches):
     for batch in batches:
-        blocks = [[{"path": p, "text": t} for p, t in page_blocks(page or "")] for page in batch.column("html").to_pylist()]
-        yield pa.record_batch([*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(blocks, pa.list_(_BLOCK))], names=["page_id", "url", "host", "blocks"])
+        rows = []
+        for page_id, url, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "host", "html")), strict=True):
+            blocks = page_blocks(page or "")
+            rows.append(
+                {
+                    "page_id": page_id,
+                    "url": url,
+                    "host": host,
+                    "page": digest(*(text for _, text in blocks)),
+                    "blocks": [b._asdict() for b in blocks],
+                    "branches": [{"path": path, "content": content} for path, content in branches(blocks)],
+                }
+            )
+        yield pa.RecordBatch.from_pylist(rows, schema=_READ)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -132,17 +249,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[a-zA-Z][\\w+.-]*://([^/?#]*)", 1))
     read = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
-    read = stored(read.mapInArrow(_read_pages, "page_id long, url string, host string, blocks array<struct<path: string, text: string>>"), "page-blocks")
-
-    # The content of a branch on one page is all that the page has under its path.
-    outside = F.filter(F.array_distinct("blocks.path"), lambda path: ~F.array_contains(F.split(path, "/"), "article"))
-    branches = read.select("host", "blocks", F.xxhash64("blocks").alias("page"), F.explode(outside).alias("path"))
-    content = F.xxhash64(F.filter("blocks", lambda b: b["path"] == F.col("path"))["text"])
-    distinct = branches.select("host", "path", content.alias("content"), "page").distinct()
-    same = distinct.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    tree = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
+    shape = "page_id long, url string, host string, page long, blocks array<struct<path: long, text: string>>, branches array<struct<path: long, content: long>>"
+    read = stored(read.mapInArrow(_read_pages, shape), "page-blocks")
+
+    seen = read.select("host", "page", F.inline("branches")).distinct()
+    same = seen.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    tree = same.groupBy("host", "path").agg((F.sum("n") + UNSEEN_PAGES).alias("pages"), F.sum(F.col("n") * F.log("n")).alias("logs"))
     importance = 1 - F.col("logs") / (F.col("pages") * F.log("pages"))
-    frame = tree.where((F.col("pages") >= MIN_PAGES) & (importance < MIN_IMPORTANCE)).groupBy("host").agg(F.collect_list("path").alias("frame"))
+    frame = tree.where(importance < MIN_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("frame"))
     frame = stored(frame, "site-frames")  # so that Spark knows its size and can split a large host in the join
 
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("frame", b["path"]), F.lit(False)))
