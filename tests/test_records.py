@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from tests.brute import table
 from tests.oracle import norm
+from wordloom.operators.network import central_members
 from wordloom.operators.records import read_versioned, upsert_latest
 from wordloom.plans import records as R
 from wordloom.sources.files import read_table
@@ -61,3 +64,50 @@ def test_clean_posts_reasons(spark):
     }
     clean = out.clean.collect()
     assert [(r.post_id, r.label, r.text) for r in clean] == [(5, 1.0, "  Great!")]
+
+
+def test_history(spark, tables):
+    fields = ["ItemType", "PublicationYear", "Author", "Title", "PublicationTitle", "DOI", "Abstract", "DateAdded"]
+    items = {}
+    for r in table(tables, "publications"):
+        items.setdefault(r["ItemKey"], {})[r["DateModified"]] = r
+    want = {}
+    for key, versions in items.items():
+        times = sorted(versions)
+        for i, time in enumerate(times):
+            now, before = versions[time], versions[times[i - 1]] if i else versions[time]
+            end = times[i + 1] if i + 1 < len(times) else None
+            want[key, i + 1] = tuple(map(norm, (time, end, *(now[f] for f in fields)))), [f for f in fields if now[f] != before[f]]
+    rows = R.publication_history(spark, tables).collect()
+    got = {(r.ItemKey, r.version): (tuple(map(norm, (r.valid_from, r.valid_to, *(r[f] for f in fields)))), r.changed) for r in rows}
+    assert len(rows) == len(want) and any(changed for _, changed in want.values())
+    assert got == want
+
+
+def test_central_authors(spark, tables):
+    latest = {}
+    for r in table(tables, "publications"):
+        if r["ItemKey"] not in latest or r["DateModified"] > latest[r["ItemKey"]]["DateModified"]:
+            latest[r["ItemKey"]] = r
+    records, joint = Counter(), Counter()
+    for r in latest.values():
+        names = {n.strip(" ") for n in (r["Author"] or "").split(";")} - {""}
+        records.update(names)
+        joint.update((a, b) for a in names for b in names if a != b)
+    linked = sorted({a for a, _ in joint})
+    place = {a: i for i, a in enumerate(linked)}
+    passed = np.zeros((len(linked), len(linked)))
+    for (a, b), n in joint.items():
+        passed[place[a], place[b]] = n
+    want = np.linalg.solve(np.eye(len(linked)) - 0.85 * passed / passed.sum(axis=0), np.full(len(linked), 0.15))
+    got = {r.author: r for r in R.central_authors(spark, tables).collect()}
+    assert sorted(got) == linked and linked
+    assert all(got[a].records == records[a] for a in linked)
+    assert np.allclose([got[a].score for a in linked], want, rtol=2e-4)
+
+
+def test_members_without_links(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "team int, name string")
+    assert central_members(rows, "team", "name").collect() == []
+    pair = central_members(rows.union(spark.createDataFrame([(1, "c")], rows.schema)), "team", "name").collect()
+    assert sorted((r.name, r.groups, round(r.score, 4)) for r in pair) == [("a", 1, 1.0), ("c", 1, 1.0)]

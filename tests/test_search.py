@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.brute import java_trim, table, tokens
 from wordloom.operators.features import english_stop_words
 from wordloom.operators.search import search
-from wordloom.plans.search import SEARCHES, frequent_phrases, search_releases
+from wordloom.plans.search import SEARCHES, frequent_phrases, search_releases, summarise_releases
 
 
 def ranked(docs: dict[str, list[str]], terms: list[str], k: int = 10) -> list[tuple[float, str]]:
@@ -74,3 +75,33 @@ def test_phrases(spark, folder, request):
     got = {(r.first_word, r.second_word): (r.abstracts, r.occurrences, r.lift) for r in frequent_phrases(spark, folder).collect()}
     assert got.keys() == want.keys() and want
     assert all(got[p][:2] == w[:2] and math.isclose(got[p][2], w[2]) for p, w in want.items())
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_summaries(spark, folder, request):
+    folder, stop = request.getfixturevalue(folder), set(english_stop_words())
+    words = lambda text: Counter(t for t in tokens(text) if t and t not in stop)
+    texts = {r["path"]: java_trim(r["content"].decode("utf-8", "replace")) for r in table(folder, "release_files")}
+    df = Counter(t for text in texts.values() for t in words(text))
+    weight = {t: math.log((len(texts) + 1) / (n + 1)) for t, n in df.items()}
+    length = lambda counts: math.sqrt(sum((n * weight[t]) ** 2 for t, n in counts.items()))
+    got = {}
+    for r in summarise_releases(spark, folder).collect():
+        got.setdefault(r.path, {})[r.position] = (r.sentence, r.score)
+    assert got.keys() == {path for path, text in texts.items() if text}
+    for path, found in got.items():
+        whole = words(texts[path])
+        parts = re.split(r"(?<=[.!?])[ \t\n\x0b\f\r]+", texts[path])
+        scores = []
+        for part in parts:
+            own = words(part)
+            size = length(own) * length(whole)
+            scores.append(sum(n * whole[t] * weight[t] ** 2 for t, n in own.items()) / size if size else 0.0)
+        assert len(found) == min(3, len(parts))
+        for position, (sentence, score) in found.items():
+            assert sentence == re.sub(r"[ \t\n\x0b\f\r]+", " ", parts[position - 1])
+            assert abs(score - scores[position - 1]) < 2e-6
+        least = min(score for _, score in found.values())
+        assert all(score <= least + 2e-6 for i, score in enumerate(scores, 1) if i not in found)
+        ties = [i for i, score in enumerate(scores, 1) if score == 0 and least == 0]
+        assert [i for i in ties if i in found] == ties[: len([i for i in ties if i in found])]

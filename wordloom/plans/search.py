@@ -1,4 +1,4 @@
-"""Finding press releases by search texts, and the phrases of the bibliography."""
+"""Finding and summarising press releases, and the phrases of the bibliography."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from wordloom.operators.phrases import phrases
 from wordloom.operators.records import latest_versions
 from wordloom.operators.search import search
 from wordloom.plans.features import release_documents
-from wordloom.sources.files import read_table
+from wordloom.operators.summaries import summarise
+from wordloom.sources import documents, read_table
 
 SEARCHES = [(1, "rail commuter fare"), (2, "drinking water lead pipe"), (3, "veteran pension benefit")]
 
@@ -29,6 +30,11 @@ def search_releases(spark: SparkSession, tables_dir: str, searches: list[tuple[i
     return search(docs, search_terms(spark, SEARCHES if searches is None else searches), "path", "terms", k)
 
 
+def summarise_releases(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """path, position, sentence, score: the ``k`` sentences that represent each press release best."""
+    return summarise(documents(read_table(spark, tables_dir, "release_files")), "path", "filetext", k)
+
+
 def frequent_phrases(spark: SparkSession, tables_dir: str, min_abstracts: int = 10) -> DataFrame:
     """Two-word phrases of the current abstracts: first_word, second_word, abstracts, occurrences, lift."""
     pubs = latest_versions(read_table(spark, tables_dir, "publications").select("ItemKey", "DateModified", "Abstract"), "ItemKey", "DateModified")
