@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
 
 import pytest
 
@@ -42,6 +44,26 @@ def test_bytes_parse_as_warc(records):
         assert rest == (b"" if r.record_type == "revisit" else bytes(r.payload))[:size] + b"\r\n\r\n"
 
 
+def test_null_ids_and_repeated_rows(spark, tmp_path):
+    rows = [(None, "u", LONG), (2, "u", LONG), (2, "u", LONG), (3, "u", LONG), (None, "u", TIE), (None, "v", TIE)]
+    web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/a")
+    got = [(r.page_id, r.record_type, r.refers_to, len(r.payload.decode())) for r in web_archive.read_archive(spark, f"{tmp_path}/a").collect()]
+    want = [(None, "response", None, len(LONG)), (2, "response", None, len(LONG)), (2, "response", None, len(LONG)), (3, "revisit", 2, len(LONG))]
+    assert sorted(got, key=str) == sorted(want + [(None, "response", None, 100)] * 2, key=str)
+
+
+def test_dates_are_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        web_archive.write_archive(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), f"{tmp_path}/a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    header = web_archive.read_archive(spark, f"{tmp_path}/a").first().header
+    written = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)Z", header)[1])
+    assert abs(written - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(minutes=10)
+
+
 def test_empty_table(spark, tmp_path):
     web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/a")
     assert web_archive.read_archive(spark, f"{tmp_path}/a").count() == 0

@@ -31,12 +31,14 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     The payload is the html in UTF-8, nothing if null.  Of equal payloads of at
     least ``MIN_SHARED_BYTES`` bytes, the one with the smallest ``page_id`` is a
     response record and the others are revisit records that refer to it.  Rows
-    that repeat a ``page_id`` with the same html repeat its record.
+    that repeat a ``page_id`` with the same html repeat its record.  A null ``page_id``
+    stays null; its record is a response, and none refers to it.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     made = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     made.groupBy("digest").agg(F.first("payload").alias("payload")).write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     records = made.select("page_id", "url", "digest", F.octet_length("payload").alias("length"))
     first = records.where(F.col("length") >= MIN_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"))
     records = records.join(first, "digest", "left")
@@ -45,7 +47,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page_id")),
-        _line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _line("WARC-Target-URI", F.col("url")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         _line("WARC-Refers-To", F.when(revisit, F.format_string("<urn:page:%d>", "first_id"))),
