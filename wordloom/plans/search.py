@@ -10,7 +10,8 @@ from wordloom.operators.features import english_stop_words, remove_stop_words
 from wordloom.operators.phrases import phrases
 from wordloom.operators.records import latest_versions
 from wordloom.operators.search import search
-from wordloom.plans.features import release_documents
+from wordloom.plans.features import release_documents, tfidf_features
+from wordloom.operators.similar import most_similar
 from wordloom.operators.summaries import summarise
 from wordloom.sources import documents, read_table
 
@@ -30,6 +31,11 @@ def search_releases(spark: SparkSession, tables_dir: str, searches: list[tuple[i
     return search(docs, search_terms(spark, SEARCHES if searches is None else searches), "path", "terms", k)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """path, rank, neighbour_path, cosine: the ``k`` press releases most like each one by TF-IDF."""
+    return most_similar(tfidf_features(spark, tables_dir), "path", "term_index", "weight", k).withColumnRenamed("neighbour", "neighbour_path")
+
+
 def summarise_releases(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """path, position, sentence, score: the ``k`` sentences that represent each press release best."""
     return summarise(documents(read_table(spark, tables_dir, "release_files")), "path", "filetext", k)
