@@ -60,6 +60,26 @@ def test_ties_copies_and_skipped_terms(spark, monkeypatch, first):
     check(found(similar.most_similar(df, "doc", "t", "x", 3), "neighbour"), expected(rows, 3))
 
 
+def test_many_blocks_and_few_stored_partners(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 7)
+    monkeypatch.setattr(similar, "BLOCKS_AT_ONCE", 2)
+    sizes = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def counted(df, *args):
+        kept = checkpoint(df, *args)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    rng = np.random.default_rng(4)
+    # All documents share terms 0 and 1, so every pair has a cosine above 0.
+    rows = [(f"d{i:03}", int(t), float(rng.integers(1, 9))) for i in range(120) for t in {0, 1, *rng.integers(2, 400, 12)}]
+    df = spark.createDataFrame(rows, "doc string, t int, x double")
+    check(found(similar.most_similar(df, "doc", "t", "x", 2), "neighbour"), expected(rows, 2))
+    assert max(sizes) < 120 * 119 / 4
+
+
 def test_nothing_to_compare(spark):
     df = spark.createDataFrame([("a", 1, 0.0)], "doc string, t int, x double")
     assert similar.most_similar(df, "doc", "t", "x").collect() == []

@@ -1,34 +1,129 @@
 """Each document's most similar others by the cosine of their term weights, exactly.
 
-Documents meet where they share a term, rarest terms first.  A few rare terms give each
-document a least similarity that its best partners reach.  Partners that share only its
-commonest terms can't reach it once the weight left in these is too small, so the long
-lists of common terms are mostly skipped.  Documents with equal weights are compared
-once and share their answers.
+Documents are packed into blocks, and every block meets every other one.  A pair of
+blocks is compared as a whole: terms that are common in both as a matrix product, the
+others where two documents share them.  Of each comparison only the best partners leave
+the task, so what is stored grows with the documents and not with their pairs.
+Documents with equal weights are compared once and share their answers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wordloom.runtime import ensure_checkpoint_dir
+from wordloom.runtime import ensure_checkpoint_dir, target_partitions
 
 FIRST_PARTNERS = 1000
-"""Partners met through a document's rarest terms, to learn what similarity to expect.
+"""Partners that each document of a block is held against first, to learn what similarity to expect.
 
 Changes the work, never the answers."""
 DECIMALS = 12
 SLACK = 1e-9
 """Room for rounding in bounds."""
-
-
-def _shared(some: DataFrame, postings: DataFrame) -> DataFrame:
-    """``a``, ``b``, ``part``: what the terms in ``some`` add to the cosine of each pair."""
-    others = postings.select(F.col("id").alias("b"), "term", F.col("w").alias("v"))
-    met = some.select(F.col("id").alias("a"), "term", "w").join(others, "term").where(F.col("a") != F.col("b"))
-    return met.groupBy("a", "b").agg(F.sum(F.col("w") * F.col("v")).alias("part"))
+BLOCK = 1000
+"""Documents in a block."""
+BLOCKS_AT_ONCE = 8
+"""Blocks that a task holds to compare others with."""
+MEETINGS = 1 << 22
+"""Shared terms of document pairs that are added up at once."""
+
+
+def _pack(size: int):
+    """Task: blocks of ``size`` documents, each as its terms in order with the documents that have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, size):
+                batch = whole.slice(at, size)
+                vectors = batch.column("vector")
+                entries = vectors.flatten()
+                length = vectors.value_lengths().to_numpy(zero_copy_only=False)
+                term = entries.field("term").to_numpy(zero_copy_only=False)
+                weight = entries.field("w").to_numpy(zero_copy_only=False) / np.repeat(batch.column("length").to_numpy(), length)
+                doc = np.repeat(np.arange(len(length), dtype=np.int32), length)
+                order = np.argsort(term, kind="stable")
+                terms, count = np.unique(term[order], return_counts=True)
+                packed = (batch.column("id").to_numpy(), count, doc[order], weight[order])
+                columns = [pa.array([terms], pa.list_(entries.field("term").type)), *(pa.array([x.tobytes()], pa.binary()) for x in packed)]
+                yield pa.record_batch(columns, names=["terms", "ids", "counts", "docs", "weights"])
+
+    return run
+
+
+def _unpack(batch: pa.RecordBatch, side: str, row: int) -> tuple[np.ndarray, ...]:
+    """Terms, ids, number of documents by term, documents and weights of a packed block."""
+    terms = batch.column(f"{side}_terms")[row].values.to_numpy(zero_copy_only=False)
+    kinds = {"ids": np.int64, "counts": np.int64, "docs": np.int32, "weights": np.float64}
+    return terms, *(np.frombuffer(batch.column(f"{side}_{c}")[row].as_buffer(), kind) for c, kind in kinds.items())
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its count."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def block_cosines(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Cosines of all documents of block ``a`` (rows) with all of ``b`` (columns)."""
+    rows, columns = len(a[1]), len(b[1])
+    _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    start_a, start_b = (np.cumsum(x[2])[at] - x[2][at] for x, at in ((a, at_a), (b, at_b)))
+    n_a, n_b = a[2][at_a], b[2][at_b]
+    # A product costs the same for any term; meetings pay only where few documents share it.
+    common = n_a * n_b > rows * columns / 200
+    sides = []
+    for block, start, n, size in ((a, start_a, n_a, rows), (b, start_b, n_b, columns)):
+        taken = _ranges(start[common], n[common])
+        side = np.zeros((size, common.sum()))
+        side[block[3][taken], np.repeat(np.arange(common.sum()), n[common])] = block[4][taken]
+        sides.append(side)
+    found = sides[0] @ sides[1].T
+    start_a, start_b, n_a, n_b = (x[~common] for x in (start_a, start_b, n_a, n_b))
+    part = np.cumsum(n_a * n_b) // MEETINGS
+    for p in np.unique(part):
+        s_a, s_b, m_a, m_b = (x[part == p] for x in (start_a, start_b, n_a, n_b))
+        one, width = _ranges(s_a, m_a), np.repeat(m_b, m_a)
+        other = _ranges(np.repeat(s_b, m_a), width)
+        one = np.repeat(one, width)
+        cell = a[3][one].astype(np.int64) * columns + b[3][other]
+        found += np.bincount(cell, a[4][one] * b[4][other], rows * columns).reshape(rows, columns)
+    return found
+
+
+def _best(k: int):
+    """Task: the ``k`` best partners of each document among those its block meets here."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                a, b = _unpack(batch, "a", row), _unpack(batch, "b", row)
+                cosines = block_cosines(a, b)
+                cosines[a[1][:, None] == b[1]] = 0
+                none = np.zeros(0, np.int64)
+                ids, doc, partner, cosine, least = known.get(a[1][0], (a[1], none, none, np.zeros(0), np.zeros(len(a[1]))))
+                first = cosines[:, :FIRST_PARTNERS]
+                if first.shape[1] >= k and not len(doc):
+                    least = np.partition(first, -k, axis=1)[:, -k]
+                near, column = np.nonzero((cosines > 0) & (cosines >= least[:, None] - SLACK))
+                doc, partner = np.append(doc, near), np.append(partner, b[1][column])
+                cosine = np.append(cosine, np.round(cosines[near, column], DECIMALS))
+                order = np.lexsort((partner, -cosine, doc))
+                doc, partner, cosine = doc[order], partner[order], cosine[order]
+                place = np.arange(len(doc)) - np.searchsorted(doc, doc)
+                last = place == k - 1
+                least = least.copy()
+                least[doc[last]] = cosine[last]
+                known[ids[0]] = ids.copy(), doc[place < k], partner[place < k], cosine[place < k], least
+        for ids, doc, partner, cosine, _ in known.values():
+            yield pa.record_batch([pa.array(ids[doc]), pa.array(partner), pa.array(cosine)], names=["a", "b", "cosine"])
+
+    return run
 
 
 def most_similar(weights: DataFrame, key: str, term: str, weight: str, k: int = 5) -> DataFrame:
@@ -43,30 +138,17 @@ def most_similar(weights: DataFrame, key: str, term: str, weight: str, k: int =
     docs = rows.groupBy("key").agg(F.sort_array(F.collect_list("row")).alias("vector"))
     docs = docs.withColumn("name", F.sha2(F.to_json("vector"), 256)).checkpoint()
     texts = docs.groupBy("name").agg(F.min("key").alias("head"), F.first("vector").alias("vector"))
-    texts = texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # Numbers in the order of keys, so that the smaller number wins among equal cosines.
+    texts = texts.sort("head").withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, r: total + r["w"] * r["w"]))
-    terms = texts.select("id", length.alias("length"), F.inline("vector")).select("id", "term", (F.col("w") / F.col("length")).alias("w"))
-    rare_first = Window.partitionBy("id").orderBy("n", "term")
-    postings = (
-        terms.join(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term")
-        .withColumn("met", F.sum("n").over(rare_first))
-        .withColumn("left", F.sqrt(F.sum(F.col("w") * F.col("w")).over(rare_first.rowsBetween(0, Window.unboundedFollowing))))
-        .checkpoint()
-    )
-
-    best = Window.partitionBy("a").orderBy(F.desc("part"))
-    first = _shared(postings.where(F.col("met") <= FIRST_PARTNERS), postings).withColumn("place", F.row_number().over(best))
-    least = first.where(F.col("place") == k).select(F.col("a").alias("id"), (F.col("part") - SLACK).alias("least"))
-    known = postings.join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(0.0))).checkpoint()
-
-    asked, skipped = known.where("left >= least"), known.where("left < least")
-    bounds = known.groupBy(F.col("id").alias("a")).agg(F.max("least").alias("least"), F.coalesce(F.max(F.when(F.col("left") < F.col("least"), F.col("left"))), F.lit(0.0)).alias("left"))
-    pairs = _shared(asked, postings).join(bounds, "a").where("part + left >= least").select("a", "b", "part").checkpoint()
-    rest = pairs.select("a", "b").join(skipped.select(F.col("id").alias("a"), "term", "w"), "a")
-    rest = rest.join(postings.select(F.col("id").alias("b"), "term", F.col("w").alias("v")), ["b", "term"])
-    parts = pairs.unionByName(rest.select("a", "b", (F.col("w") * F.col("v")).alias("part")))
-    cosines = parts.groupBy("a", "b").agg(F.round(F.sum("part"), DECIMALS).alias("cosine"))
+    term_type = texts.schema["vector"].dataType.elementType["term"].dataType.simpleString()
+    packed = texts.select("id", length.alias("length"), "vector").mapInArrow(_pack(BLOCK), f"terms array<{term_type}>, ids binary, counts binary, docs binary, weights binary").checkpoint()
+    blocks = packed.count()
+    one, other = (packed.select(*(F.col(c).alias(f"{side}_{c}") for c in packed.columns)) for side in "ab")
+    one = one.repartition(max(1, min(blocks, target_partitions(weights.sparkSession))))
+    met = one.crossJoin(other.repartition(-(-blocks // BLOCKS_AT_ONCE) or 1))
+    cosines = met.mapInArrow(_best(k), "a long, b long, cosine double").checkpoint()
 
     heads = texts.select(F.col("id").alias("b"), "head", "name")
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "head")
