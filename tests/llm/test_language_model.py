@@ -45,5 +45,15 @@ def test_steps_learn_what_follows():
     assert (odds.argmax(axis=1) == kind)[1:].all()
 
 
+def test_context_changes_the_odds_of_two_words_of_one_class(spark):
+    # Made-up texts: each of two words with the same last letters follows only one other word.
+    # All texts end alike, so that the odds of an end don't differ.
+    rows = [(i, "red boating or so blue coating or so " * 5000) for i in range(50)]
+    rows += [(100 + i, f"{x} or so") for i, x in enumerate(("red boating", "red coating", "blue boating", "blue coating"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_documents(table, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 0.3 and score[103] > score[102] + 0.3
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0

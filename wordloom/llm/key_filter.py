@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ _SLOTS = pa.schema([("first", pa.int64()), ("bits", pa.binary())])
 
 
 class RepeatedKeys:
-    """Tells for 64-bit hashes whether they may occur more than once."""
+    """Tells for 64-bit hashes whether they may be among the marked ones."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
@@ -29,19 +29,34 @@ class RepeatedKeys:
         return (self.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
 
 
+def pack_slots(keys: np.ndarray) -> tuple[int, bytes]:
+    """First byte and compressed bits of the slots of some sorted keys, at least one."""
+    slots = np.unique(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    low = int(slots[0] >> 3)
+    bits = np.zeros(((slots[-1] >> 3) - low + 1) * 8, np.uint8)
+    bits[slots - low * 8] = 1
+    return low, zstandard.compress(np.packbits(bits).tobytes(), 1)
+
+
+def join_slots(packed: Iterable[tuple[int, bytes]]) -> np.ndarray:
+    """The bits of a whole filter from its packed slots."""
+    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for first, data in packed:
+        part = np.frombuffer(zstandard.decompress(bytes(data)), np.uint8)
+        bits[first : first + len(part)] |= part
+    return bits
+
+
 def _mark(table: pa.Table) -> pa.Table:
     keys, count = merged(table, np.uint64, np.uint32)
     order = np.argsort(keys)
     keys, count = keys[order], count[order]
     first = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint64(1)))
     repeated = keys[first][np.add.reduceat(count.astype(np.int64), first) > 1]
-    slots = np.unique(repeated >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    if not len(slots):
+    if not len(repeated):
         return pa.table([pa.array([], pa.int64()), pa.array([], pa.binary())], schema=_SLOTS)
-    low = slots[0] >> 3
-    bits = np.zeros(((slots[-1] >> 3) - low + 1) * 8, np.uint8)
-    bits[slots - low * 8] = 1
-    return pa.table([pa.array([low]), pa.array([zstandard.compress(np.packbits(bits).tobytes(), 1)], pa.binary())], schema=_SLOTS)
+    low, data = pack_slots(repeated)
+    return pa.table([pa.array([low]), pa.array([data], pa.binary())], schema=_SLOTS)
 
 
 def repeated_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> RepeatedKeys:
@@ -55,8 +70,4 @@ def repeated_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
             yield range_blocks(keys, parts, count.astype(np.uint32))
 
     blocks = docs.mapInArrow(send, BLOCK_DDL).groupBy("part").applyInArrow(_mark, "first long, bits binary")
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in blocks.toLocalIterator():
-        part = np.frombuffer(zstandard.decompress(bytes(row.bits)), np.uint8)
-        bits[row.first : row.first + len(part)] |= part
-    return RepeatedKeys(bits)
+    return RepeatedKeys(join_slots((row.first, row.bits) for row in blocks.toLocalIterator()))

@@ -1,10 +1,12 @@
 """Language-model scores from a hashed maximum-entropy model with word classes.
 
 The probability of a word is that of its class after the words before, times that of
-the word in its class.  Classes go by the last letters.  A softmax over hashed features
-(the last word, the one before it, and both together) gives the class; it is fitted by
-gradient steps that tasks compute on their own texts and Spark averages.  The word in
-its class goes by the corpus' counts, which one packed shuffle applies to all texts.
+the word in its class after the same words.  Classes go by the last letters.  Within a
+class, two further choices by the word's hash lead to one of 256 small groups.  Each
+choice is a softmax over hashed features (the last word, the one before it, and both
+together, each with the choices made so far); all are fitted by gradient steps that tasks
+compute on their own texts and Spark averages.  Only words that share a group go by the
+corpus' counts, which one packed shuffle applies to all texts.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.documents import single_rows
 from wordloom.llm.graph import stored
+from wordloom.llm.key_filter import RepeatedKeys, join_slots, pack_slots
 from wordloom.llm.packed import merged, pack, part_count, range_blocks, unpack
 from wordloom.llm.similar_sets import _by_doc
 from wordloom.llm.textwords import Words, mix, text_slices
@@ -23,7 +26,12 @@ from wordloom.sources import read_table
 
 CLASSES = 16
 """Word classes; the last one holds only the end of a text."""
+GROUPS = CLASSES**3
+"""Groups of words: a class, then two choices among as many parts of it."""
 FEATURE_ROWS = 1 << 15
+"""Rows of the smallest table of features; it grows with the words of the corpus."""
+MOST_ROWS = 1 << 17
+"""Rows of the largest table, which every task holds."""
 BATCH = 1 << 15
 ROUNDS = 1
 
@@ -44,20 +52,37 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return name, kind, text
 
 
-def features(name: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Weight rows of each token's features; row 0 is the bias."""
+def contexts(name: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes of what stands before each token: the last word, the one before it, and both."""
     before = []
     for back in (1, 2):
         word = np.zeros(len(name), np.uint64)
         word[back:] = np.where(text[back:] == text[:-back], name[:-back], np.uint64(0))
         before.append(word)
     both = before[0] * np.uint64(3) + before[1]
-    rows = [mix(x + np.uint64(k + 1)) % np.uint64(FEATURE_ROWS - 1) + np.uint64(1) for k, x in enumerate((*before, both))]
-    return np.stack([np.zeros(len(name), np.int64), *(r.astype(np.int64) for r in rows)])
+    return np.stack([mix(x + np.uint64(k + 1)) for k, x in enumerate((*before, both))])
+
+
+def features(name: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Weight rows of each token's features for its class; row 0 is the bias."""
+    return choices(name, np.zeros(len(name), np.int64), contexts(name, text), FEATURE_ROWS)[0][0]
+
+
+def choices(name: np.ndarray, kind: np.ndarray, before: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(weight rows, what is chosen) of the three choices that lead to each token's group."""
+    at = np.zeros(len(name), np.int64)
+    found = []
+    for chosen in (kind, *((name >> np.uint64(shift) & np.uint64(CLASSES - 1)).astype(np.int64) for shift in (20, 24))):
+        path = mix(at.astype(np.uint64)) if found else np.uint64(0)
+        rows = (before ^ path) % np.uint64(size - 1) + np.uint64(1)
+        bias = path % np.uint64(size - 1) + np.uint64(1) if found else np.zeros(len(name))
+        found.append((np.stack([bias.astype(np.int64), *rows.astype(np.int64)]), chosen))
+        at = at * CLASSES + chosen + 1
+    return found
 
 
 def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of all classes' probabilities for each token."""
+    """Natural logarithms of all outcomes' probabilities for each token."""
     total = weights[rows[0]]
     for row in rows[1:]:
         total += weights[row]
@@ -90,9 +115,11 @@ def _train(weights):
         for batch in batches:
             for _, _, words in text_slices(batch, "text"):
                 name, kind, text = tokens(words)
-                rows = features(name, text)
+                before = contexts(name, text)
                 for at in range(0, len(name), BATCH):
-                    step(own, rows[:, at : at + BATCH], kind[at : at + BATCH])
+                    some = slice(at, at + BATCH)
+                    for rows, chosen in choices(name[some], kind[some], before[:, some], len(own)):
+                        step(own, rows, chosen)
                 seen += len(name)
         if seen:
             moved = (own - weights.value) * np.float32(seen)
@@ -110,9 +137,9 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table.column("slice")[:1], "moved": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
 
 
-def train_classes(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the classes' softmax, fitted to all texts of ``docs``."""
-    weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
+def train_choices(docs: DataFrame, size: int = FEATURE_ROWS, rounds: int = ROUNDS) -> np.ndarray:
+    """``size`` rows of weights for all choices, fitted to all texts of ``docs``."""
+    weights = np.zeros((size, CLASSES), np.float32)
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
         steps = docs.select("text").mapInArrow(_train(shared), "slice int, seen double, moved binary")
@@ -151,7 +178,8 @@ def _apply_counts(parts: int):
     """Task: counts of one range of tokens, applied to all documents that have them.
 
     Rows of kind 0 hold sums by document, one row of kind 1 the range's totals:
-    tokens, distinct and single tokens in training, then tokens of each class.
+    tokens, distinct and single tokens in training, then tokens of each group.  A row of
+    kind 2 marks the tokens known from training.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -175,8 +203,10 @@ def _apply_counts(parts: int):
         starts = np.flatnonzero(np.diff(doc, prepend=doc[0] ^ 1))
         sums = [np.add.reduceat(x, starts) for x in (count * (own > 0), count * np.log10(own + 1.0), count * np.log10(np.maximum(own, 1)))]
         found = [(0, p, d) for p, d in _by_doc(doc[starts], parts, sums[0], *sums[1:])]
-        kinds = np.bincount((name[first] & np.uint64(15)).astype(np.int64), weights=corpus, minlength=CLASSES)
+        kinds = np.bincount((name[first] & np.uint64(GROUPS - 1)).astype(np.int64), weights=corpus, minlength=GROUPS)
         found.append((1, 0, pack(np.array([corpus.sum(), (corpus > 0).sum(), (corpus == 1).sum(), *kinds], np.float64))))
+        if corpus.any():
+            found.append((2, *pack_slots(name[first][corpus > 0] << np.uint64(16))))
         return pa.table([pa.array(c) for c in zip(*found, strict=True)], schema=_FOUND)
 
     return run
@@ -190,21 +220,31 @@ def _sum_by_doc(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in (doc[starts], *(np.add.reduceat(s[order], starts) for s in sums))], names=["doc_id", "n_known", "log_base", "log_known"])
 
 
-def _score_classes(weights, class_cost):
-    """Task: each text's tokens and the logarithm of its classes' probabilities."""
+def _score_groups(weights, marks, class_cost: np.ndarray, group_cost: np.ndarray):
+    """Task: each text's tokens and the logarithm of its classes' and groups' probabilities.
+
+    Words that aren't marked as known have a class but no group.
+    """
 
     def run(batches):
+        is_known = RepeatedKeys(marks.value)
         for batch in batches:
             n, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, stop, words in text_slices(batch, "text"):
                 name, kind, text = tokens(words)
-                rows = features(name, text)
+                before = contexts(name, text)
                 for at in range(0, len(name), BATCH):
-                    k = kind[at : at + BATCH]
-                    odds = class_odds(weights.value, rows[:, at : at + BATCH])[np.arange(len(k)), k] / np.log(10) - class_cost[k]
-                    total[first:stop] += np.bincount(text[at : at + BATCH], weights=odds, minlength=stop - first)
+                    some = slice(at, at + BATCH)
+                    (rows, k), *deeper = choices(name[some], kind[some], before[:, some], len(weights.value))
+                    odds = class_odds(weights.value, rows)[np.arange(len(k)), k] / np.log(10) - class_cost[k]
+                    known, group, inner = is_known(name[some]), k, 0
+                    for level, (rows, chosen) in enumerate(deeper, 1):
+                        inner = inner + class_odds(weights.value, rows)[np.arange(len(k)), chosen]
+                        group = group + chosen * CLASSES**level
+                    odds += np.where(known, inner / np.log(10) - group_cost[group], 0)
+                    total[first:stop] += np.bincount(text[some], weights=odds, minlength=stop - first)
                 n[first:stop] = words.counts + 1
-            yield pa.record_batch([batch.column("doc_id"), batch.column("trains"), pa.array(n), pa.array(total)], names=["doc_id", "trains", "n_tokens", "log_classes"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("trains"), pa.array(n), pa.array(total)], names=["doc_id", "trains", "n_tokens", "log_groups"])
 
     return run
 
@@ -226,12 +266,19 @@ def score_documents(docs: DataFrame, trains: F.Column) -> DataFrame:
     sent = texts.mapInArrow(_send(parts), "part int, ids binary, data binary")
     found = stored(sent.groupBy("part").applyInArrow(_apply_counts(parts), "kind int, part int, data binary"), "token-sums")
     totals = [unpack(r.data, np.float64)[0] for r in found.where("kind = 1").toLocalIterator()]
-    n, distinct, single, *kinds = np.sum(totals, axis=0).tolist() if totals else [0.0] * (3 + CLASSES)
+    n, distinct, single, *kinds = np.sum(totals, axis=0).tolist() if totals else [0.0] * (3 + GROUPS)
     sums = found.where("kind = 0").groupBy("part").applyInArrow(_sum_by_doc, _SUMS)
 
     unknown = max(single / CLASSES, 1.0)
-    weights = docs.sparkSession.sparkContext.broadcast(train_classes(texts.where("trains")))
-    scored = texts.mapInArrow(_score_classes(weights, np.log10(np.array(kinds) + unknown)), "doc_id long, trains boolean, n_tokens long, log_classes double")
+    in_group = np.maximum(kinds, 1.0)
+    in_class = np.reshape(kinds, (-1, CLASSES)).sum(axis=0)
+    # A known word has its share of its group, and the group its share of the class's known words.
+    group_cost = np.log10(in_group) - np.log10(np.maximum(in_class, 1.0))[np.arange(GROUPS) % CLASSES]
+    size = min(max(1 << int(distinct).bit_length(), FEATURE_ROWS), MOST_ROWS)
+    context = docs.sparkSession.sparkContext
+    weights = context.broadcast(train_choices(texts.where("trains"), size))
+    marks = context.broadcast(join_slots((r.part, r.data) for r in found.where("kind = 2").toLocalIterator()))
+    scored = texts.mapInArrow(_score_groups(weights, marks, np.log10(in_class + unknown), group_cost), "doc_id long, trains boolean, n_tokens long, log_groups double")
     return scored.join(sums, "doc_id").select(
         "doc_id",
         "trains",
@@ -239,7 +286,7 @@ def score_documents(docs: DataFrame, trains: F.Column) -> DataFrame:
         "n_known",
         F.lit(int(n)).cast("long").alias("train_tokens"),
         (F.col("log_base") - F.col("n_tokens") * float(np.log10(n + distinct + 1))).alias("base_score"),
-        (F.col("log_classes") + F.col("log_known") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"),
+        (F.col("log_groups") + F.col("log_known") + (F.col("n_tokens") - F.col("n_known")) * float(np.log10(unknown))).alias("score"),
     )
 
 
