@@ -45,6 +45,29 @@ def test_steps_learn_what_follows():
     assert (odds.argmax(axis=1) == kind)[1:].all()
 
 
+def test_a_step_moves_each_feature_by_its_mean_error():
+    rng = np.random.default_rng(1)
+    for scale in (1, 200):  # the larger weights have exponentials beyond single precision
+        weights = (rng.normal(size=(500, language_model.CLASSES)) * scale).astype(np.float32)
+        # Some features occur once, some often, and one with every token.
+        rows = np.stack([np.zeros(300, np.int64), rng.integers(1, 20, 300), rng.integers(20, 500, 300)])
+        kind = rng.integers(0, language_model.CLASSES, 300)
+        total = weights.astype(float)[rows].sum(axis=0)
+        share = np.exp(total - total.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        chosen = language_model.chosen_odds(weights, rows, kind)
+        assert np.allclose(chosen, language_model.class_odds(weights, rows)[np.arange(300), kind], atol=1e-3)
+        assert np.allclose(np.exp(chosen), share[np.arange(300), kind], atol=1e-3)
+        expected = weights.astype(float)
+        for row in rows:
+            for feature in set(row.tolist()):
+                own = row == feature
+                error = np.eye(language_model.CLASSES)[kind[own]] - share[own]
+                expected[feature] += 2 * error.sum(axis=0) / (own.sum() + 20)
+        language_model.step(weights, rows, kind)
+        assert np.allclose(weights, expected, atol=1e-3)
+
+
 def test_context_changes_the_odds_of_two_words_of_one_class(spark):
     # Made-up texts: each of two words with the same last letters follows only one other word.
     # All texts end alike, so that the odds of an end don't differ.

@@ -34,6 +34,8 @@ MOST_ROWS = 1 << 17
 """Rows of the largest table, which every task holds."""
 BATCH = 1 << 15
 ROUNDS = 1
+SAFE_EXPONENT = 60
+"""Sums of weights up to this size have exponentials that single precision can add up."""
 
 _END = np.uint64(0xE7D5C3B1A0918273)
 _ROW = np.uint64(0xFFFF)
@@ -81,24 +83,47 @@ def choices(name: np.ndarray, kind: np.ndarray, before: np.ndarray, size: int) -
     return found
 
 
+def _raw_odds(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of each token's weights, their exponentials, and the totals of those."""
+    total = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        total += weights.take(row, axis=0)
+    if len(total) and max(total.max(), -total.min()) > SAFE_EXPONENT:
+        total -= total.max(axis=1, keepdims=True)
+    shares = np.exp(total)
+    return total, shares, np.einsum("ij->i", shares)
+
+
 def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Natural logarithms of all outcomes' probabilities for each token."""
-    total = weights[rows[0]]
-    for row in rows[1:]:
-        total += weights[row]
-    total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+    total, _, whole = _raw_odds(weights, rows)
+    return total - np.log(whole)[:, None]
+
+
+def chosen_odds(weights: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of what each token chose."""
+    total, _, whole = _raw_odds(weights, rows)
+    return total[np.arange(len(chosen)), chosen] - np.log(whole)
 
 
 def step(weights: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
     """One gradient step; each feature moves by its mean error, slower if it is rare."""
-    error = -np.exp(class_odds(weights, rows))
+    _, error, whole = _raw_odds(weights, rows)
+    error *= (-1 / whole)[:, None]
     error[np.arange(len(kind)), kind] += 1
     for row in rows:
         order = np.argsort(row)
         first = np.flatnonzero(np.diff(row[order], prepend=-1))
-        count = np.diff(first, append=len(row))[:, None]
-        weights[row[order][first]] += 2 * np.add.reduceat(error[order], first) / (count + 20)
+        count = np.diff(first, append=len(row))
+        # Most features occur once in a batch: only the others have something to add up.
+        moved = error.take(order[first], axis=0)
+        often = np.flatnonzero(count > 1)
+        if len(often):
+            own = order[np.repeat(count > 1, count)]
+            moved[often] = np.add.reduceat(error.take(own, axis=0), np.cumsum(count[often]) - count[often])
+        moved *= (2 / (count + 20)).astype(np.float32)[:, None]
+        at = row[order[first]]
+        weights[at] = weights.take(at, axis=0) + moved
 
 
 def held_out() -> F.Column:
@@ -236,10 +261,10 @@ def _score_groups(weights, marks, class_cost: np.ndarray, group_cost: np.ndarray
                 for at in range(0, len(name), BATCH):
                     some = slice(at, at + BATCH)
                     (rows, k), *deeper = choices(name[some], kind[some], before[:, some], len(weights.value))
-                    odds = class_odds(weights.value, rows)[np.arange(len(k)), k] / np.log(10) - class_cost[k]
+                    odds = chosen_odds(weights.value, rows, k) / np.log(10) - class_cost[k]
                     known, group, inner = is_known(name[some]), k, 0
                     for level, (rows, chosen) in enumerate(deeper, 1):
-                        inner = inner + class_odds(weights.value, rows)[np.arange(len(k)), chosen]
+                        inner = inner + chosen_odds(weights.value, rows, chosen)
                         group = group + chosen * CLASSES**level
                     odds += np.where(known, inner / np.log(10) - group_cost[group], 0)
                     total[first:stop] += np.bincount(text[some], weights=odds, minlength=stop - first)
